@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import track_from_3035, track_to_3035, unproject_track
 from wakeline.operators import neural as N
+from wakeline.plans.analogue import predict_route_knn
 from wakeline.session import run_dir, table_path
 from wakeline.sources import requests as R
 from wakeline.sources.library import Model, check_model_tables, load_model, model_frame, read_model_params
@@ -200,3 +201,34 @@ def slice_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("request_id", "horizon", n.alias("n_points"),
                        F.when(n > 0, F.lit(5)).cast("int").alias("first_minute"))
 
+
+
+def responses(route: DataFrame, forecast: DataFrame, anomaly: DataFrame) -> DataFrame:
+    """One JSON body per request, results in track order, as each service answers.
+
+    route: request_id, prediction, status; forecast: request_id, track_no,
+    predictions, status; anomaly: request_id, track_no, anomaly, status.
+    """
+    r = route.select("request_id", F.lit(R.ROUTE).alias("endpoint"),
+                     F.to_json(F.struct(F.col("prediction").alias("prediction"),
+                                        F.col("status").alias("status"))).alias("response"))
+
+    def per_track(df: DataFrame, endpoint: str, value: str, name: str) -> DataFrame:
+        g = df.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("track_no", value, "status"))).alias("t"))
+        body = F.to_json(F.struct(F.col(f"t.{value}").alias(name), F.col("t.status").alias("status")))
+        return g.select("request_id", F.lit(endpoint).alias("endpoint"), body.alias("response"))
+
+    f = per_track(forecast, R.FORECAST, "predictions", "predictions")
+    a = per_track(anomaly, R.ANOMALY, "anomaly", "anomalies")
+    return r.unionByName(f).unionByName(a)
+
+
+def write_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's JSON response, written as JSON lines ordered by request id."""
+    route = predict_route_knn(spark, data_dir)
+    forecast = predict_route_nn(spark, data_dir)
+    anomaly = detect_anomalies(spark, data_dir)
+    out = responses(route, forecast, anomaly)
+    path = run_dir(spark, "responses")
+    out.repartitionByRange("request_id").sortWithinPartitions("request_id").write.mode("overwrite").json(path)
+    return spark.read.schema("request_id bigint, endpoint string, response string").json(path)
