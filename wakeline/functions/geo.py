@@ -50,20 +50,35 @@ _S2 = _E2 / 3.0 + 31.0 * _E4 / 180.0 + 517.0 * _E6 / 5040.0
 _S4 = 23.0 * _E4 / 360.0 + 251.0 * _E6 / 3780.0
 _S6 = 761.0 * _E6 / 45360.0
 
+
+def _spark_let(value: Column, body):
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda-bound variable).
+
+    Spark shares repeated subexpressions of a projection, but not inside the
+    lambda of a higher-order function; binding keeps iterated formulas linear
+    in size instead of growing with every reference.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 SPARK = SimpleNamespace(
     sin=F.sin, cos=F.cos, asin=F.asin, atan2=F.atan2, sqrt=F.sqrt, log=F.log,
     radians=F.radians, degrees=F.degrees, least=F.least, greatest=F.greatest,
-    where=lambda c, a, b: F.when(c, a).otherwise(b), lit=F.lit,
+    where=lambda c, a, b: F.when(c, a).otherwise(b), lit=F.lit, let=_spark_let,
 )
 NUMPY = SimpleNamespace(
     sin=np.sin, cos=np.cos, asin=np.arcsin, atan2=np.arctan2, sqrt=np.sqrt, log=np.log,
     radians=np.radians, degrees=np.degrees, least=np.minimum, greatest=np.maximum,
-    where=np.where, lit=lambda v: v,
+    where=np.where, lit=lambda v: v, let=lambda value, body: body(value),
 )
 
 
 def laea_forward(lon, lat, m=SPARK):
-    """(lon, lat) degrees -> (x, y) metres, for columns (m=SPARK) or arrays (m=NUMPY)."""
+    """(lon, lat) degrees -> (x, y) metres, for columns (m=SPARK) or arrays (m=NUMPY).
+
+    Plain expressions: at the top of a projection Spark shares the repeated
+    subexpressions, and the whole formula stays inside generated code.
+    """
     phi = m.radians(lat)
     lam = m.radians(lon - CENTRE_LON_DEG)
     s = m.sin(phi)
@@ -78,7 +93,12 @@ def laea_forward(lon, lat, m=SPARK):
 
 
 def laea_inverse(x, y, m=SPARK):
-    """(x, y) metres -> (lon, lat) degrees; the projection centre maps to (10, 52)."""
+    """(x, y) metres -> (lon, lat) degrees; the projection centre maps to (10, 52).
+
+    Latitude comes from the authalic series refined by two Newton steps; each
+    step's input is bound once (``m.let``), so the expression stays small.
+    It runs on small tables only (library points, request tracks).
+    """
     dx = x - FALSE_EASTING_M
     dy = y - FALSE_NORTHING_M
     rho = m.sqrt((dx / _D) * (dx / _D) + (_D * dy) * (_D * dy))
@@ -91,14 +111,27 @@ def laea_inverse(x, y, m=SPARK):
     sinb = m.least(m.greatest(sinb, m.lit(-1.0)), m.lit(1.0))
     lam = m.where(at_centre, m.lit(0.0),
                   m.atan2(dx * sc, _D * rho_safe * _COS_B1 * cc - _D * _D * dy * _SIN_B1 * sc))
-    beta = m.asin(sinb)
-    phi = beta + _S2 * m.sin(2.0 * beta) + _S4 * m.sin(4.0 * beta) + _S6 * m.sin(6.0 * beta)
-    q = _QP * sinb
-    for _ in range(2):
-        s = m.sin(phi)
-        one = 1.0 - _E2 * s * s
-        phi = phi + (one * one) / (2.0 * m.cos(phi)) * (
-            q / (1.0 - _E2) - s / one + (1.0 / (2.0 * _E)) * m.log((1.0 - _E * s) / (1.0 + _E * s)))
+
+    def series(beta):
+        return beta + _S2 * m.sin(2.0 * beta) + _S4 * m.sin(4.0 * beta) + _S6 * m.sin(6.0 * beta)
+
+    def newton(q):
+        def step(phi):
+            def with_sin(s):
+                one = 1.0 - _E2 * s * s
+                return phi + (one * one) / (2.0 * m.cos(phi)) * (
+                    q / (1.0 - _E2) - s / one + (1.0 / (2.0 * _E)) * m.log((1.0 - _E * s) / (1.0 + _E * s)))
+            return m.let(m.sin(phi), with_sin)
+        return step
+
+    def latitude(sb):
+        step = newton(_QP * sb)
+        phi = m.let(m.asin(sb), series)
+        for _ in range(2):
+            phi = m.let(phi, step)
+        return phi
+
+    phi = m.let(sinb, latitude)
     return m.degrees(lam) + CENTRE_LON_DEG, m.degrees(phi)
 
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.session import cut_lineage
+
 MICROS = 1_000_000
 GAP_SECONDS = 600          # a new segment starts after a gap strictly longer than this
 MIN_FIXES = 10             # a segment is kept when it has more fixes than this
@@ -143,8 +145,12 @@ def segment_pieces(linked: DataFrame) -> DataFrame:
 
 def segmented_fixes(deduped: DataFrame, gap_seconds: int = GAP_SECONDS,
                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Deduplicated fixes with seg, n_fixes, segment start t0_us and successor."""
-    linked = link_fixes(deduped, gap_seconds, bucket_seconds)
+    """Deduplicated fixes with seg, n_fixes, segment start t0_us and successor.
+
+    The linked fixes feed both the piece summary and the final join, so they
+    are checkpointed once rather than recomputed (and re-shuffled) per branch.
+    """
+    linked = cut_lineage(link_fixes(deduped, gap_seconds, bucket_seconds))
     pieces = segment_pieces(linked)
     return linked.join(pieces, ["imo", "b", "local"])
 
@@ -263,5 +269,5 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
 def trips_from_reports(reports: DataFrame, **params) -> DataFrame:
     """Renamed raw reports to the trip table of build_trips."""
     min_sog = params.pop("min_sog", MIN_SOG)
-    grid = resample_tracks(dedupe_fixes(fixes(reports, min_sog)), **params)
-    return build_trips(grid)
+    deduped = cut_lineage(dedupe_fixes(fixes(reports, min_sog)))
+    return build_trips(resample_tracks(deduped, **params))
