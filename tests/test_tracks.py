@@ -108,9 +108,11 @@ def test_trip_needs_three_grid_points(spark):
                                   "drop_short_segments", "time_grid", "resample_tracks", "build_trips",
                                   "vessel_trip_summary", "normalize_reports", "drop_incomplete",
                                   "read_ais_reports"])
-def test_trip_chain_matches_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_chain_matches_sql(spark, data_root, name, folder):
+    data = f"{data_root}/{folder}"
     sql = getattr(S, f"{name.upper()}_SQL")
-    assert_same(getattr(pre, name)(spark, sf001), sf001, sql)
+    assert_same(getattr(pre, name)(spark, data), data, sql)
 
 
 def test_stage_counts_are_consistent(spark, sf001):

@@ -247,10 +247,13 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
         F.count("*").alias("n_points"),
         F.first("mmsi").alias("mmsi"),
         F.first("length").alias("length"),
-        F.avg("sog").alias("avg_sog"),
-        F.avg("cog").alias("avg_cog"),
         pts.alias("pts"),
     ).filter(F.col("n_points") > F.lit(min_points))
+
+    def mean_in_step_order(c: str) -> Column:
+        # Summed in grid order, so the value does not depend on partitioning or arrival order.
+        return F.aggregate(F.col(f"pts.{c}"), F.lit(0.0), lambda acc, v: acc + v) / F.col("n_points")
+
     first = F.col("pts")[0]
     last = F.element_at(F.col("pts"), -1)
     return df.select(
@@ -260,7 +263,7 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
         last["ts"].alias("stop_time"),
         first["lon"].alias("start_lon"), first["lat"].alias("start_lat"),
         last["lon"].alias("stop_lon"), last["lat"].alias("stop_lat"),
-        "avg_sog", "avg_cog",
+        mean_in_step_order("sog").alias("avg_sog"), mean_in_step_order("cog").alias("avg_cog"),
         F.col("pts.sog").alias("sog"), F.col("pts.cog").alias("cog"), F.col("pts.ts").alias("ts"),
         F.col("pts.lon").alias("lon"), F.col("pts.lat").alias("lat"),
     )
