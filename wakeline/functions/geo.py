@@ -150,7 +150,7 @@ def unproject_point(x: Column, y: Column) -> Column:
 def project_track(track: Column) -> Column:
     """Map every [lon, lat] point of an array<array<double>> to [x, y] metres."""
     def one(p: Column) -> Column:
-        x, y = laea_forward(p[0], p[1])
+        x, y = laea_forward(F.try_element_at(p, F.lit(1)), F.try_element_at(p, F.lit(2)))
         return F.array(x, y)
     return F.transform(track, one)
 
@@ -158,7 +158,7 @@ def project_track(track: Column) -> Column:
 def unproject_track(track: Column) -> Column:
     """Map every [x, y] point of an array<array<double>> to [lon, lat] degrees."""
     def one(p: Column) -> Column:
-        lon, lat = laea_inverse(p[0], p[1])
+        lon, lat = laea_inverse(F.try_element_at(p, F.lit(1)), F.try_element_at(p, F.lit(2)))
         return F.array(lon, lat)
     return F.transform(track, one)
 

@@ -18,6 +18,7 @@ FORECAST = "trajectory_prediction"
 ANOMALY = "anomaly_detection"
 
 ROUTE_POINTS = 11
+MAX_HORIZON = 2 ** 31 - 1
 WINDOW_POINTS = 10
 
 # Declared body schema: field -> Spark type, per service.
@@ -46,7 +47,8 @@ def _typed(field: str, dtype: str) -> Column:
 
 def _good_points(track: Column, n_points: int) -> Column:
     return (F.size(track) == n_points) & F.forall(
-        track, lambda p: (F.size(p) == 2) & p[0].isNotNull() & p[1].isNotNull())
+        track, lambda p: (F.size(p) == 2) & F.try_element_at(p, F.lit(1)).isNotNull()
+        & F.try_element_at(p, F.lit(2)).isNotNull())
 
 
 def _status(checks: list[tuple[str, Column]]) -> Column:
@@ -72,7 +74,7 @@ def _scalar_checks(df: DataFrame, fields: dict[str, str], has_horizon: bool) ->
     epsg = F.col("epsg_d")
     bad_epsg = epsg.isNull() | ~epsg.isin(*[float(c) for c in SUPPORTED_EPSG])
     h = F.col("horizon_d")
-    bad_h = (h.isNull() | (h < 0) | (h != F.floor(h))) if has_horizon else F.lit(False)
+    bad_h = (h.isNull() | (h < 0) | (h != F.floor(h)) | (h > MAX_HORIZON)) if has_horizon else F.lit(False)
     missing = F.lit(False)
     for f in fields:
         missing = missing | ~_present(F.col("v"), f)
@@ -124,7 +126,7 @@ def _window_rows(df: DataFrame, endpoint: str) -> DataFrame:
                  | (F.size("origins") != n) | (F.size("destinations") != n))
     if has_len:
         shape_bad = (shape_bad | F.col("lengths").isNull() | (F.size("lengths") != n)
-                     | ~F.forall("lengths", lambda a: (F.size(a) == 1) & a[0].isNotNull()))
+                     | ~F.forall("lengths", lambda a: (F.size(a) == 1) & F.try_element_at(a, F.lit(1)).isNotNull()))
     status = _status([("bad_json", F.col("v").isNull()), ("missing_field", c["missing"]),
                       ("bad_shape", shape_bad), ("bad_epsg", c["bad_epsg"]), ("bad_horizon", c["bad_h"])])
     df = df.withColumn("status", status)
@@ -140,7 +142,7 @@ def _window_rows(df: DataFrame, endpoint: str) -> DataFrame:
         F.when(ok_num, F.try_element_at("origins", i + 1)).alias("origin"),
         F.when(ok_num, F.try_element_at("destinations", i + 1)).alias("destination"),
         F.when(ok_num & ~c["bad_h"], F.col("horizon_d").cast("int")).alias("horizon"),
-        F.when(ok_num, F.try_element_at("lengths", i + 1)[0]).alias("length"),
+        F.when(ok_num, F.try_element_at(F.try_element_at("lengths", i + 1), F.lit(1))).alias("length"),
         F.when(ok_num, F.col("track")).alias("track"),
         "status",
     )
