@@ -25,3 +25,24 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, job, sql, rel):
     data = f"{data_root}/{folder}"
     assert_same(job(spark, data), data, sql, rel=max(rel, 1e-15))
+
+
+MORE = [
+    ("scale_requests", serving.scale_requests, S.SCALE_REQUESTS_SQL),
+    ("unscale", serving.unscale, S.UNSCALE_SQL),
+    ("embed_categories", serving.embed_categories, S.EMBED_CATEGORIES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_scaling_matches_sql(spark, data_root, folder, name, job, sql):
+    data = f"{data_root}/{folder}"
+    assert_same(job(spark, data), data, sql, rel=1e-9)
+
+
+@pytest.mark.parametrize("name", ["trip_endpoints", "trip_geometry"])
+def test_trip_shapes_match_sql(spark, data_root, name):
+    from wakeline.plans import trips_sql as TS
+    data = f"{data_root}/sf0.01"
+    assert_same(getattr(pre, name)(spark, data), data, getattr(TS, f"{name.upper()}_SQL"), rel=1e-9)

@@ -7,7 +7,7 @@ SQL arithmetic from the same constants as the Spark expressions.
 from wakeline.functions import geo as G
 
 
-def _forward_sql(lon: str, lat: str) -> tuple[str, str]:
+def forward_sql(lon: str, lat: str) -> tuple[str, str]:
     """EPSG:3035 x and y of SQL degree expressions, mirroring the column formula."""
     e2, e, qp = G._E2, G._E, G._QP
     s = f"sin(radians({lat}))"
@@ -21,7 +21,7 @@ def _forward_sql(lon: str, lat: str) -> tuple[str, str]:
     return x, y
 
 
-_PX, _PY = _forward_sql("p[1]", "p[2]")
+_PX, _PY = forward_sql("p[1]", "p[2]")
 
 _PARSED = """
 WITH base AS (
@@ -177,7 +177,7 @@ SELECT model, tensor, CAST(len(vals) AS INTEGER) AS n_values,
 FROM (SELECT DISTINCT ON (model, tensor) * FROM model_params ORDER BY model, tensor)
 """
 
-_GX, _GY = _forward_sql("lon", "lat")
+_GX, _GY = forward_sql("lon", "lat")
 
 READ_PORTS_SQL = f"""
 SELECT locode, lon, lat, {_GX} AS x, {_GY} AS y FROM ports
@@ -196,3 +196,55 @@ SELECT request_id, track_no,
        CASE WHEN epsg IN (3035, 4326) THEN 'ok' ELSE 'bad_epsg' END AS status
 FROM ({_PARSED}) r
 """
+
+
+def _scaled_sql(model: str, with_length: bool) -> str:
+    """Valid requests of one model's service, scaled and coded with that model's tensors."""
+    endpoint = "trajectory_prediction" if model == "forecaster" else "anomaly_detection"
+    s_len = ("(r.length - t.cont_min) / (t.cont_max - t.cont_min)" if with_length else "CAST(NULL AS DOUBLE)")
+    return f"""
+    SELECT r.request_id, r.track_no, r.endpoint,
+           list_transform(CASE WHEN r.epsg = 3035 THEN r.track
+                               ELSE list_transform(r.track, lambda p: [{_PX}, {_PY}]) END,
+                          lambda p: [(p[1] - t.dmin[1]) / (t.dmax[1] - t.dmin[1]),
+                                     (p[2] - t.dmin[2]) / (t.dmax[2] - t.dmin[2])]) AS sx,
+           CAST(nullif(list_position(t.vo, r.origin), 0) - 1 AS INTEGER) AS origin_code,
+           CAST(nullif(list_position(t.vd, r.destination), 0) - 1 AS INTEGER) AS destination_code,
+           {s_len} AS s_length, t.dmin, t.dmax, t.eo, t.ed
+    FROM ({_PARSED}) r, (
+      SELECT max(vals) FILTER (WHERE tensor = 'dynamic_min') AS dmin,
+             max(vals) FILTER (WHERE tensor = 'dynamic_max') AS dmax,
+             max(vals[1]) FILTER (WHERE tensor = 'cont_min') AS cont_min,
+             max(vals[1]) FILTER (WHERE tensor = 'cont_max') AS cont_max,
+             max(labels) FILTER (WHERE tensor = 'vocab_origin') AS vo,
+             max(labels) FILTER (WHERE tensor = 'vocab_destination') AS vd,
+             max(vals) FILTER (WHERE tensor = 'emb_origin') AS eo,
+             max(vals) FILTER (WHERE tensor = 'emb_destination') AS ed
+      FROM model_params WHERE model = '{model}') t
+    WHERE r.endpoint = '{endpoint}' AND r.status = 'ok'
+    """
+
+
+_SCALED = f"""
+SELECT *, CASE WHEN origin_code IS NULL OR destination_code IS NULL THEN 'unknown_category' ELSE 'ok' END AS status
+FROM ({_scaled_sql('forecaster', True)} UNION ALL {_scaled_sql('autoencoder', False)}) s
+"""
+
+SCALE_REQUESTS_SQL = f"""
+SELECT request_id, track_no, sx, origin_code, destination_code, s_length, status FROM ({_SCALED}) s
+"""
+
+UNSCALE_SQL = f"""
+SELECT request_id, track_no,
+       list_transform(sx, lambda p: [p[1] * (dmax[1] - dmin[1]) + dmin[1], p[2] * (dmax[2] - dmin[2]) + dmin[2]])
+         AS track_3035
+FROM ({_SCALED}) s
+"""
+
+EMBED_CATEGORIES_SQL = f"""
+SELECT request_id, track_no,
+       CASE WHEN origin_code IS NOT NULL AND destination_code IS NOT NULL
+            THEN list_concat(eo[origin_code * 3 + 1: origin_code * 3 + 3],
+                             ed[destination_code * 3 + 1: destination_code * 3 + 3]) END AS emb
+FROM ({_SCALED}) s
+"""

@@ -5,6 +5,8 @@ matching query returns.  They use plain whole-vessel windows, a different
 formulation from the bucketed Spark plan, so agreement is a real check.
 """
 
+from wakeline.plans.serving_sql import forward_sql
+
 COMPLETE_REPORTS = """
 SELECT * FROM ais_reports
 WHERE mmsi IS NOT NULL AND imo_nr IS NOT NULL AND length IS NOT NULL AND date_time_utc IS NOT NULL
@@ -140,3 +142,27 @@ SELECT imo,
 FROM ({_TRIPS}) t
 GROUP BY imo
 """
+
+_SX, _SY = forward_sql("start_lon", "start_lat")
+_EX, _EY = forward_sql("stop_lon", "stop_lat")
+
+TRIP_ENDPOINTS_SQL = f"""
+SELECT imo, start_time, 'start' AS role, {_SX} AS x, {_SY} AS y FROM ({_TRIPS}) t
+UNION ALL
+SELECT imo, start_time, 'stop' AS role, {_EX} AS x, {_EY} AS y FROM ({_TRIPS}) t
+"""
+
+
+def _num(v: str) -> str:
+    # Shortest round-trip digits, without a trailing ".0".
+    return f"regexp_replace(CAST({v} AS VARCHAR), '\\.0$', '')"
+
+
+TRIP_GEOMETRY_SQL = f"""
+SELECT imo, start_time,
+       'POINT (' || {_num('start_lon')} || ' ' || {_num('start_lat')} || ')' AS start_loc,
+       'POINT (' || {_num('stop_lon')} || ' ' || {_num('stop_lat')} || ')' AS stop_loc,
+       'LINESTRING (' || array_to_string(list_transform(list_zip(lon, lat),
+            lambda p: {_num('p[1]')} || ' ' || {_num('p[2]')}), ', ') || ')' AS loc
+FROM ({_TRIPS}) t
+"""
