@@ -90,7 +90,7 @@ def supervised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.supervised_windows(trips, FE.projected_path(trips), WINDOW, 1)
 
 
-def _static(trips: DataFrame, spark: SparkSession) -> tuple[DataFrame, FE.MinMax, DataFrame]:
+def _static(trips: DataFrame) -> tuple[DataFrame, FE.MinMax, DataFrame]:
     vocab = FE.fit_vocabulary(trips)
     length = FE.fit_length_scaler(trips)
     coded = FE.encode_categories(trips, vocab)
@@ -100,7 +100,7 @@ def _static(trips: DataFrame, spark: SparkSession) -> tuple[DataFrame, FE.MinMax
 
 def attach_static(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _trips(spark, data_dir)
-    coded, _, _ = _static(trips, spark)
+    coded, _, _ = _static(trips)
     keep = ["origin_code", "destination_code", "s_length"]
     return FE.supervised_windows(coded, FE.projected_path(coded), WINDOW, 1, keep=keep).select(
         *KEY, "x", "y", *keep)
@@ -108,8 +108,7 @@ def attach_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_windows(trips: DataFrame) -> tuple[DataFrame, FE.MinMax, FE.MinMax, DataFrame]:
     """The supervised training set (W = 10, O = 1) with its fitted scalers and vocabulary."""
-    spark = trips.sparkSession
-    coded, length, vocab = _static(trips, spark)
+    coded, length, vocab = _static(trips)
     pos = FE.fit_path_scaler(trips)
     coded = coded.withColumn("split", FE.split_column())
     keep = ["split", "origin_code", "destination_code", "s_length"]

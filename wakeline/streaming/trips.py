@@ -3,26 +3,31 @@
 Each micro-batch (``foreachBatch``):
 
 1. cleans its reports into fixes and stores them under the batch id, split by
-   vessel bucket, so the store can be read back for a few vessels only;
-2. rebuilds the trips of the vessels the batch touched from all their stored
-   fixes (a late report can extend, merge or alter their segments);
-3. writes a new version of the trip table: the previous version without those
-   vessels, plus their rebuilt trips, so a trip is revised, never duplicated.
-
-Writes are keyed by the batch id, so when a restart replays a batch that
-had not been committed, it rewrites the same folders: no loss, no duplicates.
-The table's current version is the highest complete one.
+   vessel bucket and day, so a span of one vessel can be read back alone;
+2. finds, per vessel it touched, the span to rebuild: its new fixes plus every
+   stored segment that overlaps them or lies within the segment gap of them
+   (a new fix can only extend or merge segments, never split one);
+3. rebuilds the segments and trips inside those spans and writes new versions
+   of the segment index and the trip table: previous rows outside the spans,
+   plus the rebuilt ones, so a trip is revised, never duplicated.
+
+The work per batch is bounded by the segments it touches, not by a vessel's
+history.  Writes are keyed by the batch id, so when a restart replays a batch
+that had not been committed it rewrites the same folders: no loss, no
+duplicates.  The current version is the highest complete one.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators import tracks as T
+from wakeline.session import cut_lineage
 from wakeline.sources.ais import AIS_SCHEMA, RENAMES
 
 VESSEL_BUCKETS = 64
@@ -49,12 +54,16 @@ def _versions(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(out)
 
 
-def current_trips(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest complete version of the streamed trip table, or None before the first batch."""
+def _latest(spark: SparkSession, state_dir: str, table: str) -> DataFrame | None:
     vs = _versions(spark, state_dir)
     if not vs:
         return None
-    return spark.read.parquet(f"{state_dir}/trips/v={vs[-1]}")
+    return spark.read.parquet(f"{state_dir}/{table}/v={vs[-1]}")
+
+
+def current_trips(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The latest complete version of the streamed trip table, or None before the first batch."""
+    return _latest(spark, state_dir, "trips")
 
 
 def _mark_done(spark: SparkSession, folder: str) -> None:
@@ -64,33 +73,64 @@ def _mark_done(spark: SparkSession, folder: str) -> None:
     fs.create(path, True).close()
 
 
+def _rebuild_spans(new: DataFrame, index: DataFrame | None) -> DataFrame:
+    """(imo, lo_us, hi_us) per touched vessel: the span whose segments must be rebuilt."""
+    gap = T.GAP_SECONDS * T.MICROS
+    touched = new.groupBy("imo").agg(F.min(F.unix_micros("ts")).alias("t_min"),
+                                     F.max(F.unix_micros("ts")).alias("t_max"))
+    if index is None:
+        return touched.select("imo", F.col("t_min").alias("lo_us"), F.col("t_max").alias("hi_us"))
+    near = touched.join(index, "imo").filter(
+        (F.col("seg_end_us") >= F.col("t_min") - gap) & (F.col("seg_start_us") <= F.col("t_max") + gap))
+    reach = near.groupBy("imo").agg(F.min("seg_start_us").alias("s_lo"), F.max("seg_end_us").alias("s_hi"))
+    spans = touched.join(reach, "imo", "left")
+    return spans.select("imo", F.least("t_min", F.coalesce("s_lo", "t_min")).alias("lo_us"),
+                        F.greatest("t_max", F.coalesce("s_hi", "t_max")).alias("hi_us"))
+
+
+def _outside(df: DataFrame, spans: DataFrame, start_col: str) -> DataFrame:
+    """Rows whose start lies outside their vessel's rebuild span."""
+    inside = df.join(spans, "imo").filter(F.unix_micros(start_col).between(F.col("lo_us"), F.col("hi_us")))
+    return df.join(inside.select("imo", start_col), ["imo", start_col], "left_anti")
+
+
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
-    new = T.fixes(batch.withColumnsRenamed(RENAMES)).withColumn("imo_bucket", _bucket())
+    new = (T.fixes(batch.withColumnsRenamed(RENAMES)).withColumn("imo_bucket", _bucket())
+           .withColumn("day", F.to_date("ts")))
     fixes_dir = f"{state_dir}/fixes/batch={batch_id}"
-    new.write.mode("overwrite").partitionBy("imo_bucket").parquet(fixes_dir)
-    touched = new.select("imo", "imo_bucket").distinct()
-    buckets = [r["imo_bucket"] for r in touched.select("imo_bucket").distinct().collect()]
-    prev = current_trips(spark, state_dir)
-    if buckets:
-        store = spark.read.option("basePath", f"{state_dir}/fixes").parquet(f"{state_dir}/fixes")
-        store = store.filter(F.col("imo_bucket").isin(buckets)).join(touched.select("imo"), "imo", "left_semi")
-        rebuilt = T.build_trips(T.resample_tracks(T.dedupe_fixes(store.drop("imo_bucket", "batch"))))
-    else:
-        rebuilt = None
-    if prev is None and rebuilt is None:
+    new.write.mode("overwrite").partitionBy("imo_bucket", "day").parquet(fixes_dir)
+    if not new.limit(1).count():
         return
-    parts = []
+    index = _latest(spark, state_dir, "segments")
+    prev = current_trips(spark, state_dir)
+    spans = cut_lineage(_rebuild_spans(new, index))
+    bounds = spans.agg(F.min("lo_us").alias("lo"), F.max("hi_us").alias("hi")).collect()[0]
+    buckets = [r["b"] for r in spans.select(_bucket().alias("b")).distinct().collect()]
+    lo_day = datetime.fromtimestamp(bounds["lo"] / 1e6, tz=timezone.utc).date()
+    hi_day = datetime.fromtimestamp(bounds["hi"] / 1e6, tz=timezone.utc).date()
+    store = spark.read.option("basePath", f"{state_dir}/fixes").parquet(f"{state_dir}/fixes")
+    store = store.filter(F.col("imo_bucket").isin(buckets) & F.col("day").between(lo_day, hi_day))
+    store = (store.join(spans, "imo").filter(F.unix_micros("ts").between(F.col("lo_us"), F.col("hi_us")))
+             .select(*T.FIX_COLUMNS))
+    deduped = cut_lineage(T.dedupe_fixes(store))
+    segmented = cut_lineage(T.segment_tracks(deduped))
+    rebuilt_index = segmented.groupBy("imo", "seg").agg(
+        F.min(F.unix_micros("ts")).alias("seg_start_us"), F.max(F.unix_micros("ts")).alias("seg_end_us")
+    ).select("imo", "seg_start_us", "seg_end_us")
+    rebuilt = T.build_trips(T.resample_tracks(deduped))
+    if index is not None:
+        kept = index.join(spans, "imo", "left").filter(
+            F.col("lo_us").isNull() | ~F.col("seg_start_us").between(F.col("lo_us"), F.col("hi_us")))
+        rebuilt_index = kept.select(*rebuilt_index.columns).unionByName(rebuilt_index)
     if prev is not None:
-        parts.append(prev.join(touched.select("imo"), "imo", "left_anti"))
-    if rebuilt is not None:
-        parts.append(rebuilt.select(*prev.columns) if prev is not None else rebuilt)
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    out = f"{state_dir}/trips/v={batch_id}"
-    table.write.mode("overwrite").parquet(out)
-    _mark_done(spark, out)
+        rebuilt = _outside(prev, spans, "start_time").unionByName(rebuilt.select(*prev.columns))
+    seg_out = f"{state_dir}/segments/v={batch_id}"
+    trip_out = f"{state_dir}/trips/v={batch_id}"
+    rebuilt_index.write.mode("overwrite").parquet(seg_out)
+    rebuilt.write.mode("overwrite").parquet(trip_out)
+    _mark_done(spark, seg_out)
+    _mark_done(spark, trip_out)
 
 
 def start_trip_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
