@@ -51,7 +51,7 @@ def read_route_library(spark: SparkSession, data_dir: str) -> DataFrame:
 def unproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = spark.read.parquet(table_path(data_dir, "route_library")).select("lib_id", "src")
     pts = lib.select("lib_id", F.posexplode("src").alias("i", "p"))
-    x, y = F.col("p")[0], F.col("p")[1]
+    x, y = F.try_element_at("p", F.lit(1)), F.try_element_at("p", F.lit(2))
     lon, lat = laea_inverse(x, y)
     return pts.select("lib_id", F.col("i").cast("int").alias("i"), x.alias("x"), y.alias("y"),
                       lon.alias("lon"), lat.alias("lat"))
@@ -122,5 +122,5 @@ def predict_route_knn(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(status == "ok", track_from_3035(sliced, F.col("epsg"))).alias("prediction"),
                     F.col("chosen").alias("cluster"), status.alias("status"))
     path = run_dir(spark, "route_responses")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)

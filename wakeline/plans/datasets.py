@@ -28,7 +28,7 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save(df: DataFrame, name: str) -> str:
     path = run_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
@@ -125,7 +125,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     _save(length.to_df(spark), "length_scaler")
     _save(vocab, "vocabulary")
     path = run_dir(spark, "training_windows")
-    windows.write.mode("overwrite").partitionBy("split").parquet(path)
+    windows.write.partitionBy("split").parquet(path)
     return spark.read.parquet(path).select(*KEY, "split", "x", "y", "x_cat", "x_cont")
 
 
@@ -141,7 +141,7 @@ def build_route_library(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = w.select(*KEY, F.col("stop_loc_name").alias("destination"), F.col("x").alias("src"),
                    F.col("y").alias("trg"))
     path = run_dir(spark, "built_route_library")
-    lib.repartition("destination").write.mode("overwrite").partitionBy("destination").parquet(path)
+    lib.repartition("destination").write.partitionBy("destination").parquet(path)
     return spark.read.parquet(path).select(*KEY, "destination", "src", "trg")
 
 

@@ -15,7 +15,7 @@ from wakeline.functions.geo import laea_forward
 from wakeline.functions.wkt import trip_wkt, wkb_linestring, wkb_point
 from wakeline.operators import ports as P
 from wakeline.operators import tracks as T
-from wakeline.session import cut_lineage, run_dir, table_path
+from wakeline.session import cut_lineage, read_latest, run_dir, table_path, write_version
 from wakeline.sources.ais import read_ais_reports as read_reports
 from wakeline.sources.ais import read_gazetteer
 
@@ -76,7 +76,8 @@ def trip_stages(spark: SparkSession, data_dir: str) -> TripStages:
 def write_trip_table(trips: DataFrame, path: str) -> DataFrame:
     """Write the named trip table (with WKB geometry) as Parquet and read it back.
 
-    Rerunning replaces the previous output at ``path``.
+    Each run adds a complete new version under ``path``; readers take the
+    newest, so a rerun replaces the output without deleting anything.
     """
     out = trips.select(
         "*",
@@ -84,8 +85,8 @@ def write_trip_table(trips: DataFrame, path: str) -> DataFrame:
         wkb_point(F.col("stop_lon"), F.col("stop_lat")).alias("stop_geom"),
         wkb_linestring(F.col("lon"), F.col("lat")).alias("line_geom"),
     )
-    out.write.mode("overwrite").parquet(path)
-    return trips.sparkSession.read.parquet(path)
+    write_version(out, path)
+    return read_latest(trips.sparkSession, path)
 
 
 def named_trips(spark: SparkSession, data_dir: str) -> DataFrame:

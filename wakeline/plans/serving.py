@@ -114,7 +114,7 @@ def predict_route_nn(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, s, fc, pred = _forecast_rows(spark, data_dir)
     out = forecast_rows(parsed, s, pred, fc)
     path = run_dir(spark, "forecast_responses")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -159,12 +159,12 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, s, ae, scored = _anomaly_rows(spark, data_dir)
     rows = anomaly_rows(parsed, s, scored, ae)
     path = run_dir(spark, "anomaly_flags")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     back = spark.read.parquet(path)
     responses = back.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("track_no", "anomaly"))).alias("f"))
     responses.select("request_id", F.to_json(F.struct(F.col("f.anomaly").alias("anomalies"))).alias("response")) \
-        .write.mode("overwrite").parquet(path + "-responses")
+        .write.parquet(path + "-responses")
     return back.select(*KEYS, "error", "anomaly", "status")
 
 
@@ -182,7 +182,7 @@ def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     params = read_model_params(spark, table_path(data_dir, "model_params"))
     fc, ae = load_model(params, N.FORECASTER), load_model(params, N.AUTOENCODER)
     path = run_dir(spark, "model_tables")
-    model_frame(spark, [fc, ae]).write.mode("overwrite").parquet(path)
+    model_frame(spark, [fc, ae]).write.parquet(path)
     back = spark.read.parquet(path)
     return check_model_tables(back)
 
@@ -230,5 +230,5 @@ def write_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     anomaly = detect_anomalies(spark, data_dir)
     out = responses(route, forecast, anomaly)
     path = run_dir(spark, "responses")
-    out.repartitionByRange("request_id").sortWithinPartitions("request_id").write.mode("overwrite").json(path)
+    out.repartitionByRange("request_id").sortWithinPartitions("request_id").write.json(path)
     return spark.read.schema("request_id bigint, endpoint string, response string").json(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,54 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+VERSION_DONE = "_VERSION_DONE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark_done(spark: SparkSession, folder: str) -> None:
+    p, fs = _fs(spark, f"{folder}/{VERSION_DONE}")
+    fs.create(p, False).close()
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[str]:
+    """Names of the complete ``v=...`` folders of a versioned table, oldest first."""
+    p, fs = _fs(spark, table)
+    if not fs.exists(p):
+        return []
+    names = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(st.getPath().suffix(f"/{VERSION_DONE}")):
+            names.append(name)
+    return sorted(names)
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+    """Write ``df`` as a new complete version of ``table``; nothing is deleted.
+
+    Versions are named so that they sort by creation time; the newest
+    complete one is the table's current content, so a rerun replaces the
+    output for readers while earlier versions stay until the owner removes them.
+    """
+    name = tag or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    folder = f"{table.rstrip('/')}/v={name}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    mark_done(df.sparkSession, folder)
+    return folder
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    versions = complete_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {table}")
+    return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}")

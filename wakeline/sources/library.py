@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.session import write_version
+
 SRC_POINTS = 11
 TRG_POINTS = 50
 
@@ -26,18 +28,19 @@ def read_route_library(spark: SparkSession, path: str, store_path: str | None =
                        quarantine_path: str | None = None) -> DataFrame:
     """Valid library entries (destination kept as stored; case counts).
 
-    With ``store_path`` the valid entries are stored partitioned by
-    destination, so a request's candidates are read by partition pruning;
-    with ``quarantine_path`` the invalid entries are kept there.
+    With ``store_path`` the valid entries are stored (as a new version)
+    partitioned by destination, so a request's candidates are read by
+    partition pruning; with ``quarantine_path`` the invalid entries are kept
+    there.
     """
     lib = spark.read.parquet(path).select("lib_id", "destination", "src", "trg")
     checked = lib.withColumn("_valid", library_valid(lib))
     if quarantine_path is not None:
-        checked.filter(~F.col("_valid")).drop("_valid").write.mode("overwrite").parquet(quarantine_path)
+        write_version(checked.filter(~F.col("_valid")).drop("_valid"), quarantine_path)
     valid = checked.filter("_valid").drop("_valid")
     if store_path is not None:
-        valid.repartition("destination").write.mode("overwrite").partitionBy("destination").parquet(store_path)
-        return spark.read.parquet(store_path).select("lib_id", "destination", "src", "trg")
+        folder = write_version(valid.repartition("destination"), store_path, ["destination"])
+        return spark.read.parquet(folder).select("lib_id", "destination", "src", "trg")
     return valid
 
 

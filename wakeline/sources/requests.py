@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import SUPPORTED_EPSG
+from wakeline.session import write_version
 
 ROUTE = "route_prediction"
 FORECAST = "trajectory_prediction"
@@ -149,8 +150,8 @@ def _window_rows(df: DataFrame, endpoint: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Parsed request rows; rejected rows also go to ``quarantine_path`` if given."""
+    """Parsed request rows; rejected rows also go to ``quarantine_path`` (a new version) if given."""
     parsed = parse_requests(spark.read.parquet(path).select("request_id", "endpoint", "body"))
     if quarantine_path is not None:
-        parsed.filter(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
+        write_version(parsed.filter(F.col("status") != "ok"), quarantine_path)
     return parsed

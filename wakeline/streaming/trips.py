@@ -20,6 +20,7 @@ duplicates.  The current version is the highest complete one.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,38 +28,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators import tracks as T
-from wakeline.session import cut_lineage
+from wakeline.session import complete_versions, cut_lineage, write_version
 from wakeline.sources.ais import AIS_SCHEMA, RENAMES
 
 VESSEL_BUCKETS = 64
 STREAM_TRIP_COLUMNS = ["imo", "start_time", "mmsi", "length", "stop_time", "avg_sog", "avg_cog",
                        "sog", "cog", "ts"]
-DONE_MARK = "_VERSION_DONE"
 
 
 def _bucket() -> F.Column:
     return F.pmod(F.col("imo"), F.lit(VESSEL_BUCKETS)).cast("int")
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/trips")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), DONE_MARK)):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _latest_tag(spark: SparkSession, state_dir: str) -> str | None:
+    """Tag of the newest complete trip-table version (the segment index shares it)."""
+    names = complete_versions(spark, f"{state_dir}/trips")
+    return names[-1][2:] if names else None
 
 
 def _latest(spark: SparkSession, state_dir: str, table: str) -> DataFrame | None:
-    vs = _versions(spark, state_dir)
-    if not vs:
-        return None
-    return spark.read.parquet(f"{state_dir}/{table}/v={vs[-1]}")
+    tag = _latest_tag(spark, state_dir)
+    return None if tag is None else spark.read.parquet(f"{state_dir}/{table}/v={tag}")
 
 
 def current_trips(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -66,11 +56,9 @@ def current_trips(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return _latest(spark, state_dir, "trips")
 
 
-def _mark_done(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder, DONE_MARK)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()
+def _batch_done(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
+    prefix = f"v={batch_id:012d}-"
+    return any(n.startswith(prefix) for n in complete_versions(spark, f"{state_dir}/trips"))
 
 
 def _rebuild_spans(new: DataFrame, index: DataFrame | None) -> DataFrame:
@@ -96,10 +84,15 @@ def _outside(df: DataFrame, spans: DataFrame, start_col: str) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
+    if _batch_done(spark, state_dir, batch_id):
+        # Replayed after a stop that came between our commit and the stream's own.
+        return
+    tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     new = (T.fixes(batch.withColumnsRenamed(RENAMES)).withColumn("imo_bucket", _bucket())
            .withColumn("day", F.to_date("ts")))
-    fixes_dir = f"{state_dir}/fixes/batch={batch_id}"
-    new.write.mode("overwrite").partitionBy("imo_bucket", "day").parquet(fixes_dir)
+    # A fresh folder per attempt: fixes left by an attempt that stopped early are
+    # exact repeats of this attempt's, and deduplication collapses them.
+    new.write.partitionBy("imo_bucket", "day").parquet(f"{state_dir}/fixes/attempt={tag}")
     if not new.limit(1).count():
         return
     index = _latest(spark, state_dir, "segments")
@@ -111,6 +104,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     hi_day = datetime.fromtimestamp(bounds["hi"] / 1e6, tz=timezone.utc).date()
     store = spark.read.option("basePath", f"{state_dir}/fixes").parquet(f"{state_dir}/fixes")
     store = store.filter(F.col("imo_bucket").isin(buckets) & F.col("day").between(lo_day, hi_day))
+    store = store.drop("attempt")
     store = (store.join(spans, "imo").filter(F.unix_micros("ts").between(F.col("lo_us"), F.col("hi_us")))
              .select(*T.FIX_COLUMNS))
     deduped = cut_lineage(T.dedupe_fixes(store))
@@ -125,12 +119,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         rebuilt_index = kept.select(*rebuilt_index.columns).unionByName(rebuilt_index)
     if prev is not None:
         rebuilt = _outside(prev, spans, "start_time").unionByName(rebuilt.select(*prev.columns))
-    seg_out = f"{state_dir}/segments/v={batch_id}"
-    trip_out = f"{state_dir}/trips/v={batch_id}"
-    rebuilt_index.write.mode("overwrite").parquet(seg_out)
-    rebuilt.write.mode("overwrite").parquet(trip_out)
-    _mark_done(spark, seg_out)
-    _mark_done(spark, trip_out)
+    write_version(rebuilt_index, f"{state_dir}/segments", tag=tag)
+    write_version(rebuilt, f"{state_dir}/trips", tag=tag)
 
 
 def start_trip_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
