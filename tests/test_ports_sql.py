@@ -30,3 +30,21 @@ def test_port_naming_matches_sql(spark, data_root, name, job):
 def test_port_naming_on_dirty_rows(spark, data_root, name, job):
     data = f"{data_root}/odd"
     assert_same(job(spark, data), data, getattr(S, f"{name.upper()}_SQL"), rel=1e-9)
+
+
+def test_port_dwell_times_match_sql(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    assert_same(pre.port_dwell_times(spark, data), data, S.PORT_DWELL_TIMES_SQL, rel=1e-9)
+
+
+def test_previous_row_ignores_bucket_size(spark):
+    from datetime import datetime, timedelta
+
+    from wakeline.operators.tracks import previous_row
+    t0 = datetime(2024, 3, 1)
+    # Trip times and ports are made up for the test.
+    rows = [(1, t0 + timedelta(hours=7 * i), f"P{i % 3}") for i in range(40)] + [(2, t0, "P0")]
+    df = spark.createDataFrame(rows, "imo bigint, start_time timestamp, stop_loc_name string")
+    small = previous_row(df, "imo", "start_time", ["stop_loc_name"], bucket_seconds=3600)
+    big = previous_row(df, "imo", "start_time", ["stop_loc_name"], bucket_seconds=10 ** 9)
+    assert small.exceptAll(big).count() == 0 and small.filter("prev is null").count() == 2

@@ -274,3 +274,24 @@ def trips_from_reports(reports: DataFrame, **params) -> DataFrame:
     min_sog = params.pop("min_sog", MIN_SOG)
     deduped = cut_lineage(dedupe_fixes(fixes(reports, min_sog)))
     return build_trips(resample_tracks(deduped, **params))
+
+
+def previous_row(df: DataFrame, key: str, time_col: str, cols: list[str],
+                 bucket_seconds: int = 30 * 24 * 3600) -> DataFrame:
+    """Adds ``prev`` (struct of ``cols`` and the time) from the row before, per key.
+
+    A skew-safe lag: the ordered window runs per (key, time bucket), and the
+    first row of a bucket takes the last row of the key's previous non-empty
+    bucket from a per-bucket summary table, so no key is ever held by one task.
+    """
+    us = F.unix_micros(time_col)
+    b = F.floor(us / F.lit(bucket_seconds * MICROS))
+    tagged = df.withColumn("_us", us).withColumn("_b", b)
+    row = F.struct(F.col("_us").alias("_us"), *[F.col(c) for c in cols])
+    last = tagged.groupBy(key, "_b").agg(F.max_by(row, F.col("_us")).alias("_last"))
+    wb = Window.partitionBy(key).orderBy("_b")
+    last = last.select(key, "_b", F.lag("_last").over(wb).alias("_before"))
+    w = Window.partitionBy(key, "_b").orderBy("_us")
+    out = tagged.join(last, [key, "_b"])
+    prev = F.coalesce(F.lag(row).over(w), F.col("_before"))
+    return out.select(*df.columns, prev.alias("prev"))

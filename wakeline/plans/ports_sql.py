@@ -175,3 +175,14 @@ SELECT imo, start_time,
          AS destination_code
 FROM n
 """
+
+PORT_DWELL_TIMES_SQL = f"""
+WITH n AS ({_NAMED}),
+l AS (SELECT *, lag(stop_time) OVER (PARTITION BY imo ORDER BY start_time) AS prev_stop,
+             lag(stop_loc_name) OVER (PARTITION BY imo ORDER BY start_time) AS prev_port FROM n)
+SELECT start_loc_name AS port, imo, count(*) AS n_stays,
+       avg((epoch_us(start_time) - epoch_us(prev_stop)) / 60000000.0e0) AS mean_stay_minutes,
+       max((epoch_us(start_time) - epoch_us(prev_stop)) / 60000000.0e0) AS max_stay_minutes
+FROM l WHERE prev_port = start_loc_name
+GROUP BY start_loc_name, imo
+"""

@@ -282,3 +282,20 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def port_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time vessels spend at a port between arriving and leaving again.
+
+    For consecutive named trips of a vessel where the first ends at the port
+    the second starts from, the stay is the gap between them.  One row per
+    (port, imo): stays, mean and longest stay in minutes.
+    """
+    trips = named_trips(spark, data_dir).select("imo", "start_time", "stop_time", "start_loc_name",
+                                                "stop_loc_name")
+    linked = T.previous_row(trips, "imo", "start_time", ["stop_time", "stop_loc_name"])
+    stays = linked.filter(F.col("prev").isNotNull() & (F.col("prev.stop_loc_name") == F.col("start_loc_name")))
+    minutes = (F.unix_micros("start_time") - F.unix_micros("prev.stop_time")) / F.lit(60_000_000.0)
+    return stays.groupBy(F.col("start_loc_name").alias("port"), "imo").agg(
+        F.count("*").alias("n_stays"), F.avg(minutes).alias("mean_stay_minutes"),
+        F.max(minutes).alias("max_stay_minutes"))
