@@ -84,30 +84,41 @@ def _bucketed(df: DataFrame, bucket_seconds: int) -> DataFrame:
     return df.withColumn("us", us).withColumn("b", F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)))
 
 
-def link_fixes(deduped: DataFrame, gap_seconds: int = GAP_SECONDS,
-               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def link_fixes(fixes_df: DataFrame, gap_seconds: int = GAP_SECONDS,
+               bucket_seconds: int = BUCKET_SECONDS, deduplicate: bool = False) -> DataFrame:
     """Each fix with its predecessor's time and its successor, per vessel.
 
     Adds ``us`` (epoch microseconds), ``b`` (bucket), ``new_seg`` (first fix of
     a segment), ``local`` (segments started so far inside this bucket; 0 means
     the segment continues from an earlier bucket) and ``nxt`` (the next fix's
     time and values, null when that fix starts a new segment).
+
+    With ``deduplicate`` the input may repeat an instant: rows are ordered by
+    (time, lon, lat, sog, cog, mmsi, length) inside the (vessel, bucket)
+    partitions and only the first of each instant is kept, the same fix
+    :func:`dedupe_fixes` keeps, without a shuffle of its own.
     """
     gap = gap_seconds * MICROS
-    df = _bucketed(deduped, bucket_seconds)
-    first_vals = F.min_by(F.struct("us", *VALUE_COLUMNS), F.col("us"))
-    per_bucket = df.groupBy("imo", "b").agg(F.max("us").alias("last_us"), first_vals.alias("first"))
+    df = _bucketed(fixes_df, bucket_seconds)
+    tie = ["us", *VALUE_COLUMNS, "mmsi", "length"]
+    least = F.min(F.struct(*tie)).alias("first")
+    per_bucket = df.groupBy("imo", "b").agg(F.max("us").alias("last_us"), least)
+    first = F.struct(*[F.col(f"first.{c}").alias(c) for c in ("us", *VALUE_COLUMNS)])
     wb = Window.partitionBy("imo").orderBy("b")
     per_bucket = per_bucket.select(
         "imo", "b",
         F.lag("last_us").over(wb).alias("prev_bucket_last"),
-        F.lead("first").over(wb).alias("next_bucket_first"),
+        F.lead(first).over(wb).alias("next_bucket_first"),
     )
     df = df.join(per_bucket, ["imo", "b"])
+    if deduplicate:
+        order = Window.partitionBy("imo", "b").orderBy(*tie)
+        df = df.withColumn("_repeat", F.coalesce(F.lag("us").over(order) == F.col("us"), F.lit(False)))
+        df = df.filter(~F.col("_repeat")).drop("_repeat")
     w = Window.partitionBy("imo", "b").orderBy("us")
     prev_us = F.coalesce(F.lag("us").over(w), F.col("prev_bucket_last"))
     nxt = F.coalesce(F.lead(F.struct("us", *VALUE_COLUMNS)).over(w), F.col("next_bucket_first"))
-    df = df.select(*deduped.columns, "us", "b", prev_us.alias("prev_us"), nxt.alias("nxt"))
+    df = df.select(*FIX_COLUMNS, "us", "b", prev_us.alias("prev_us"), nxt.alias("nxt"))
     new_seg = F.col("prev_us").isNull() | ((F.col("us") - F.col("prev_us")) > F.lit(gap))
     df = df.withColumn("new_seg", new_seg)
     running = Window.partitionBy("imo", "b").orderBy("us").rowsBetween(Window.unboundedPreceding, 0)
@@ -144,21 +155,21 @@ def segment_pieces(linked: DataFrame) -> DataFrame:
 
 
 def segmented_fixes(deduped: DataFrame, gap_seconds: int = GAP_SECONDS,
-                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int = BUCKET_SECONDS, deduplicate: bool = False) -> DataFrame:
     """Deduplicated fixes with seg, n_fixes, segment start t0_us and successor.
 
     The linked fixes feed both the piece summary and the final join, so they
     are checkpointed once rather than recomputed (and re-shuffled) per branch.
     """
-    linked = cut_lineage(link_fixes(deduped, gap_seconds, bucket_seconds))
+    linked = cut_lineage(link_fixes(deduped, gap_seconds, bucket_seconds, deduplicate))
     pieces = segment_pieces(linked)
     return linked.join(pieces, ["imo", "b", "local"])
 
 
 def segment_tracks(deduped: DataFrame, gap_seconds: int = GAP_SECONDS,
-                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = BUCKET_SECONDS, deduplicate: bool = False) -> DataFrame:
     """Segments 0, 1, ... per vessel in time order, cut at gaps over gap_seconds."""
-    seg = segmented_fixes(deduped, gap_seconds, bucket_seconds)
+    seg = segmented_fixes(deduped, gap_seconds, bucket_seconds, deduplicate)
     return seg.select("imo", "ts", "seg", "n_fixes", "mmsi", "length", *VALUE_COLUMNS)
 
 
@@ -230,9 +241,9 @@ def resample_kept(kept: DataFrame, step_seconds: int = STEP_SECONDS,
 
 def resample_tracks(deduped: DataFrame, gap_seconds: int = GAP_SECONDS, min_fixes: int = MIN_FIXES,
                     step_seconds: int = STEP_SECONDS, bucket_seconds: int = BUCKET_SECONDS,
-                    circular_cog: bool = False) -> DataFrame:
-    """Deduplicated fixes to one-minute grid points of every kept segment."""
-    seg = segmented_fixes(deduped, gap_seconds, bucket_seconds)
+                    circular_cog: bool = False, deduplicate: bool = False) -> DataFrame:
+    """Fixes (deduplicated, or not with ``deduplicate``) to the grid points of every kept segment."""
+    seg = segmented_fixes(deduped, gap_seconds, bucket_seconds, deduplicate)
     return resample_kept(drop_short_segments(seg, min_fixes), step_seconds, circular_cog)
 
 
@@ -272,8 +283,7 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
 def trips_from_reports(reports: DataFrame, **params) -> DataFrame:
     """Renamed raw reports to the trip table of build_trips."""
     min_sog = params.pop("min_sog", MIN_SOG)
-    deduped = cut_lineage(dedupe_fixes(fixes(reports, min_sog)))
-    return build_trips(resample_tracks(deduped, **params))
+    return build_trips(resample_tracks(fixes(reports, min_sog), deduplicate=True, **params))
 
 
 def previous_row(df: DataFrame, key: str, time_col: str, cols: list[str],

@@ -36,7 +36,7 @@ def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.build_trips(T.resample_tracks(_deduped(spark, data_dir)))
+    return T.trips_from_reports(_reports(spark, data_dir))
 
 
 class TripStages:
@@ -122,21 +122,24 @@ def dedupe_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deduped(spark, data_dir)
 
 
+def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.segment_tracks(T.fixes(_reports(spark, data_dir)), deduplicate=True)
+
+
 def segment_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.segment_tracks(_deduped(spark, data_dir))
+    return _segmented(spark, data_dir)
 
 
 def drop_short_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.drop_short_segments(T.segment_tracks(_deduped(spark, data_dir)))
+    return T.drop_short_segments(_segmented(spark, data_dir))
 
 
 def time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = T.drop_short_segments(T.segment_tracks(_deduped(spark, data_dir)))
-    return T.time_grid(T.segment_spans(kept))
+    return T.time_grid(T.segment_spans(T.drop_short_segments(_segmented(spark, data_dir))))
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.resample_tracks(_deduped(spark, data_dir))
+    return T.resample_tracks(T.fixes(_reports(spark, data_dir)), deduplicate=True)
 
 
 def build_trips(spark: SparkSession, data_dir: str) -> DataFrame:
