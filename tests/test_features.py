@@ -75,3 +75,15 @@ def test_minibatches_cover_every_window_once(spark):
     test_rows = out.filter(F.col("split") == "test").orderBy("batch_no", "batch_pos").collect()
     keys = [(r["imo"], r["start_step"]) for r in test_rows]
     assert keys == sorted(keys)
+
+
+def test_kth_smallest_is_the_exact_order_statistic(spark):
+    import numpy as np
+
+    from wakeline.plans.datasets import kth_smallest
+    rng = np.random.default_rng(0)
+    for n in [1, 7, 200, 1000, 1234]:
+        v = rng.exponential(size=n)
+        got = kth_smallest(spark.createDataFrame([(float(x),) for x in v], "error double"), 995, 1000).collect()[0]
+        k = -(-n * 995 // 1000)
+        assert got["n"] == n and got["threshold"] == np.sort(v)[k - 1]

@@ -180,11 +180,13 @@ def _val_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-th smallest validation error with k = ceil(0.995 n): an exact order statistic."""
-    return kth_smallest(cut_lineage(_val_errors(spark, data_dir)), 0.995)
+    return kth_smallest(cut_lineage(_val_errors(spark, data_dir)), 995, 1000)
 
 
-def kth_smallest(errs: DataFrame, q: float) -> DataFrame:
-    """The k-th smallest error, k = ceil(q n), by counting instead of one global sort.
+def kth_smallest(errs: DataFrame, num: int, den: int) -> DataFrame:
+    """The k-th smallest error, k = ceil(n num / den), by counting instead of one global sort.
+
+    k is computed in integers, so it is exact for every n.
 
     Errors are bucketed into a fixed number of value ranges; cumulative bucket
     counts (a table the size of the bucket count) locate the bucket holding
@@ -198,7 +200,7 @@ def kth_smallest(errs: DataFrame, q: float) -> DataFrame:
     counts = tagged.groupBy("_b").agg(F.count("*").alias("_c"))
     cum = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_c").over(cum)).withColumn("_before", F.col("_cum") - F.col("_c"))
-    k = F.ceil(F.col("n") * F.lit(q)).cast("bigint")
+    k = F.expr(f"(n * {int(num)} + {int(den) - 1}) div {int(den)}")
     target = counts.crossJoin(F.broadcast(stats.select("n"))).filter(
         (F.col("_before") < k) & (F.col("_cum") >= k)).select("_b", "_before", k.alias("_k"))
     inside = tagged.join(F.broadcast(target), "_b")
