@@ -56,3 +56,22 @@ def test_every_table_row_is_accounted_for(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/service_requests.parquet")
     assert parsed.select("request_id").distinct().count() == raw.count()
     assert parsed.groupBy("request_id", "track_no").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_report_csv_folder_combines_by_column_name(spark, tmp_path):
+    from wakeline.sources.ais import read_ais_csv
+    # Two made-up report files with columns in different orders; one has an extra column.
+    (tmp_path / "a.csv").write_text(
+        "mmsi;imo_nr;length;date_time_utc;lon;lat;sog;cog\n"
+        "257000001;9000001;80;2024-03-01 10:00:00;10.5;59.4;8.5;90.0\n"
+        "257000001;\\N;80;2024-03-01 10:01:00;10.6;59.4;NA;91.0\n")
+    (tmp_path / "b.csv").write_text(
+        "lat;lon;mmsi;imo_nr;length;date_time_utc;sog;cog;nav_status\n"
+        "59.5;10.7;257000002;9000002;45.0;2024-03-01 11:00:00;7.0;180.0;0\n")
+    (tmp_path / "notes.txt").write_text("not a report\n")
+    rows = {(r["mmsi"], str(r["ts"])): r for r in read_ais_csv(spark, str(tmp_path)).collect()}
+    assert len(rows) == 3
+    b = rows[(257000002, "2024-03-01 11:00:00")]
+    assert (b["lon"], b["lat"], b["length"], b["nav_status"]) == (10.7, 59.5, 45, 0)
+    a2 = rows[(257000001, "2024-03-01 10:01:00")]
+    assert a2["imo"] is None and a2["sog"] is None and a2["cog"] == 91.0

@@ -74,14 +74,40 @@ def read_ais_reports(spark: SparkSession, path: str, rename: bool = True) -> Dat
     return df.withColumnsRenamed(RENAMES) if rename else df
 
 
+def _csv_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Files of a folder ending in .csv, grouped by their header line (metadata reads only)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    groups: dict[str, list[str]] = {}
+    for st in fs.listStatus(base):
+        path = st.getPath()
+        if not st.isFile() or not path.getName().endswith(".csv"):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        try:
+            header = reader.readLine() or ""
+        finally:
+            reader.close()
+        groups.setdefault(header.strip(), []).append(path.toString())
+    return groups
+
+
 def read_ais_csv(spark: SparkSession, folder: str, rename: bool = True) -> DataFrame:
     """Every ``*.csv`` of a report folder (``;`` separated, ``\\N`` for null).
 
-    Files are matched to the declared schema by header name, so files with
-    differently ordered or extra columns combine by name.
+    Files are grouped by header line and each group is read with its own
+    header, then the groups are combined by column name, so files whose
+    columns come in another order, or with extra columns, still line up.
     """
-    raw = (spark.read.option("header", True).option("sep", ";").option("nullValue", "\\N")
-           .option("pathGlobFilter", "*.csv").option("inferSchema", False).csv(folder))
+    groups = _csv_headers(spark, folder)
+    if not groups:
+        raise ValueError(f"no .csv files in {folder}")
+    parts = [spark.read.option("header", True).option("sep", ";").option("nullValue", "\\N")
+             .option("inferSchema", False).csv(files) for files in groups.values()]
+    raw = parts[0]
+    for p in parts[1:]:
+        raw = raw.unionByName(p, allowMissingColumns=True)
     present = set(raw.columns)
     missing = [c for c in AIS_REQUIRED if c not in present]
     if missing:
@@ -92,14 +118,15 @@ def read_ais_csv(spark: SparkSession, folder: str, rename: bool = True) -> DataF
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.trim(F.col(field.name))
-        text = F.when(text.isin(*CSV_NULL_WORDS), None).otherwise(text)
+        text = F.when(text.isin(*CSV_NULL_WORDS) | (text == ""), None).otherwise(text)
         if isinstance(field.dataType, (T.LongType, T.IntegerType)):
-            value = F.expr(f"try_cast(try_cast(`{field.name}` AS DOUBLE) AS {field.dataType.simpleString()})")
-            value = F.when(text.isNull(), None).otherwise(value)
+            value = text.try_cast("double").try_cast(field.dataType)
         elif isinstance(field.dataType, T.TimestampType):
             value = F.try_to_timestamp(text)
+        elif isinstance(field.dataType, T.StringType):
+            value = text
         else:
-            value = text.try_cast(field.dataType) if not isinstance(field.dataType, T.StringType) else text
+            value = text.try_cast(field.dataType)
         cols.append(value.alias(field.name))
     df = raw.select(*cols)
     return df.withColumnsRenamed(RENAMES) if rename else df
