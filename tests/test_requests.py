@@ -75,3 +75,12 @@ def test_report_csv_folder_combines_by_column_name(spark, tmp_path):
     assert (b["lon"], b["lat"], b["length"], b["nav_status"]) == (10.7, 59.5, 45, 0)
     a2 = rows[(257000001, "2024-03-01 10:01:00")]
     assert a2["imo"] is None and a2["sog"] is None and a2["cog"] == 91.0
+
+
+def test_gazetteer_csv_by_header(spark, tmp_path):
+    from wakeline.sources.ais import read_gazetteer
+    # A made-up gazetteer in the plain CSV layout (no port_name column).
+    (tmp_path / "ports.csv").write_text("locode,lon,lat\nZZAAA,10.303,59.551\nZZBBB,,59.1\nZZCCC,10.0,52.0\n")
+    rows = {r["locode"]: r for r in read_gazetteer(spark, str(tmp_path / "ports.csv"), fmt="csv").collect()}
+    assert set(rows) == {"ZZAAA", "ZZCCC"}
+    assert (rows["ZZCCC"]["x"], rows["ZZCCC"]["y"]) == (4321000.0, 3210000.0)

@@ -139,7 +139,12 @@ def read_gazetteer(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     stays repeated.
     """
     if fmt == "csv":
-        df = spark.read.schema(GAZETTEER_SCHEMA).option("header", True).csv(path)
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        missing = [c for c in ("locode", "lon", "lat") if c not in raw.columns]
+        if missing:
+            raise ValueError(f"gazetteer lacks required columns: {missing}")
+        df = raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                          for f in GAZETTEER_SCHEMA.fields if f.name in raw.columns])
     else:
         df = _read_declared(spark, path, GAZETTEER_SCHEMA, ("locode", "lon", "lat"))
     df = df.dropna(how="any")
