@@ -7,11 +7,10 @@ that its predecessor kept, read back from a table in the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.llm import bpe, jaccard, mixing, perplexity, quality_rules
 from wakeline.llm.queries import read, tokenizer, trusted_ids
-from wakeline.llm.tables import store
+from wakeline.llm.tables import rows_not_in, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without an id or without words are nobody's duplicate.
     """
     groups = jaccard.similar_groups(docs)
-    others = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_duplicate")).distinct()
-    return docs.join(store(others, "duplicates"), F.col("doc_id") == F.col("_duplicate"), "left_anti")
+    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
+    return rows_not_in(docs, "doc_id", store(others, "duplicates"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.tables import components, store
+from wakeline.llm.tables import components, rows_in, store
 from wakeline.llm.text import byte_slices, mix, shingle_hashes, word_hashes
 
 #: Parts that a large group of equal sets, or a large star, is dealt into.
@@ -65,23 +65,33 @@ class Rule:
             low, high = high, max(high + 1, high * 3 // 2)
         return [high] + ([low] if low and self.percent * size <= 100 * low else [])
 
-    def sketch(self, elements: np.ndarray, band: int) -> np.ndarray:
-        """One 64-bit parity word per block."""
+    def blocks(self, elements: np.ndarray, band: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Number of blocks, and each element's block and well-mixed hash."""
         needed = self.most_differences(band) + 1
-        blocks = np.zeros(needed + (needed + 1) // 2, np.uint64)
+        count = needed + (needed + 1) // 2
         spread = mix(elements)
-        place = ((spread >> np.uint64(32)) * np.uint64(len(blocks))) >> np.uint64(32)
-        np.bitwise_xor.at(blocks, place.astype(np.int64), np.uint64(1) << (spread & np.uint64(63)))
-        return blocks
+        place = ((spread >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        return count, place.astype(np.int64), spread
+
+    def sketch(self, elements: np.ndarray, band: int) -> np.ndarray:
+        """One 64-bit parity word per block: every element flips one bit."""
+        count, place, spread = self.blocks(elements, band)
+        words = np.zeros(count, np.uint64)
+        np.bitwise_xor.at(words, place, np.uint64(1) << (spread & np.uint64(63)))
+        return words
 
-    def keys(self, sketch: np.ndarray, band: int) -> np.ndarray:
-        """Keys of the blocks to meet on.
+    def keys(self, elements: np.ndarray, band: int) -> np.ndarray:
+        """Keys of the blocks to meet on, each the parity word with the XOR of its elements' hashes.
 
         Two lists of n blocks with at most d unequal ones share one of the first
         d + 1 in any fixed order of blocks; fullest first avoids common ones.
         """
-        token = mix(sketch ^ mix(np.arange(len(sketch)) + (band << 32)))
-        order = np.lexsort((token, -np.bitwise_count(sketch).astype(np.int64)))
+        words = self.sketch(elements, band)
+        count, place, spread = self.blocks(elements, band)
+        hashes = np.zeros(count, np.uint64)
+        np.bitwise_xor.at(hashes, place, mix(spread))
+        token = mix(hashes ^ mix(words ^ mix(np.arange(count) + (band << 32))))
+        order = np.lexsort((token, -np.bitwise_count(words).astype(np.int64)))
         return token[order[:self.most_differences(band) + 1]]
 
 
@@ -107,7 +117,7 @@ def block_keys(docs: DataFrame, rule: Rule) -> DataFrame:
                 for band in rule.bands(len(elements)) if len(elements) else []:
                     ids.append(doc_id)
                     bands.append(band)
-                    keys.append(rule.keys(rule.sketch(elements, band), band).astype(np.int64))
+                    keys.append(rule.keys(elements, band).astype(np.int64))
             ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(bands, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *keys]))],
@@ -200,8 +210,8 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id",
     parts = base.groupBy(*dealt).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     classes = store(parts.groupBy(*same).agg(F.min("first").alias("class"), F.sum("copies").alias("copies")), "classes")
     star = store(stars(block_keys(own, rule), classes.filter("n > 0")), "stars")
-    members = star.select(F.col("member").alias("doc_id")).union(star.select("hub")).distinct()
-    texts = store(own.join(members, "doc_id", "left_semi"), "texts")
+    members = store(star.select("member").union(star.select("hub")).distinct(), "members")
+    texts = store(rows_in(own, "doc_id", members), "texts")
 
     tested = star.select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct()
     edges = store(linked(tested, texts, rule), "links")

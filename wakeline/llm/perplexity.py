@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.tables import rows_in
 from wakeline.llm.text import IS_BLANK, byte_slices, sums_by_text, word_hashes
 from wakeline.session import cut_lineage
 
@@ -179,7 +180,7 @@ def fit_classifier(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_i
     trusted = trusted_ids.toDF("_trusted").filter("_trusted IS NOT NULL").distinct()
     is_trusted = F.col("doc_id") == F.col("_trusted")
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    costs = fit(own.join(trusted, is_trusted, "left_semi").select("text"))
+    costs = fit(rows_in(own, "doc_id", trusted).select("text"))
     scores = cut_lineage(own.select("doc_id", "lang", log_perplexity(costs)("text").alias("s"))
                          .select("doc_id", "lang", "s.*"))
     known = scores.join(trusted, is_trusted, "left_semi")

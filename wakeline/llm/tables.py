@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,43 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Size of the bitmap that drops rows before a join by id: 16 MB, whatever the data.
+FILTER_BITS = 1 << 27
+
+
+def possible_members(ids: DataFrame):
+    """A column function that is false only for ids that are not in ``ids`` (one column)."""
+    slot = F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS)) + 1
+    pieces = (ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow())
+    size = FILTER_BITS // 8
+    width = len(pieces["bits"][0].as_py()) if len(pieces) else size
+    bitmap = np.zeros((size // width, width), np.uint8)
+    for bucket, bits in zip(pieces["bucket"].to_pylist(), pieces["bits"].to_pylist()):
+        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
+    bitmap = bitmap.reshape(-1)
+
+    @F.arrow_udf("boolean")
+    def possible(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False)
+        return pa.array((bitmap[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return lambda column: possible(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+
+def rows_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows whose key is in ``ids`` (one column). Most others never reach the shuffle."""
+    ids = ids.toDF("_id")
+    return rows.filter(possible_members(ids)(F.col(key))).join(ids, F.col(key) == F.col("_id"), "left_semi")
+
+
+def rows_not_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows whose key is null or not in ``ids`` (one column). Most never need a shuffle."""
+    ids = ids.toDF("_id")
+    possible = possible_members(ids)(F.col(key))
+    return rows.filter(~possible).union(rows.filter(possible).join(ids, F.col(key) == F.col("_id"), "left_anti"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for the nodes of ``edges`` (a, b).
 
