@@ -24,7 +24,7 @@ from wakeline.llm.tables import rows_in
 from wakeline.llm.text import IS_BLANK, byte_slices, sums_by_text, word_hashes
 from wakeline.session import cut_lineage
 
-ORDER = 4
+ORDER = 3
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 QUANTILE = 0.995

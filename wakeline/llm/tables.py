@@ -21,8 +21,8 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Size of the bitmap that drops rows before a join by id: 16 MB, whatever the data.
-FILTER_BITS = 1 << 27
+#: Size of the bitmap that drops rows before a join by id: 4 MB, whatever the data.
+FILTER_BITS = 1 << 25
 
 
 def possible_members(ids: DataFrame):
