@@ -30,6 +30,8 @@ from wakeline.llm.text import byte_slices, mix, shingle_hashes, word_hashes
 SALTS = 64
 #: Members of a star compared at a time.
 TILE = 2048
+#: Shingles per 64-bit word in the sketches that are compared there.
+BAND_PER_WORD = 8
 
 
 @dataclass(frozen=True)
@@ -65,34 +67,32 @@ class Rule:
             low, high = high, max(high + 1, high * 3 // 2)
         return [high] + ([low] if low and self.percent * size <= 100 * low else [])
 
-    def blocks(self, elements: np.ndarray, band: int) -> tuple[int, np.ndarray, np.ndarray]:
-        """Number of blocks, and each element's block and well-mixed hash."""
-        needed = self.most_differences(band) + 1
-        count = needed + (needed + 1) // 2
-        spread = mix(elements)
-        place = ((spread >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        return count, place.astype(np.int64), spread
-
-    def sketch(self, elements: np.ndarray, band: int) -> np.ndarray:
-        """One 64-bit parity word per block: every element flips one bit."""
-        count, place, spread = self.blocks(elements, band)
-        words = np.zeros(count, np.uint64)
-        np.bitwise_xor.at(words, place, np.uint64(1) << (spread & np.uint64(63)))
-        return words
-
     def keys(self, elements: np.ndarray, band: int) -> np.ndarray:
         """Keys of the blocks to meet on, each the parity word with the XOR of its elements' hashes.
 
         Two lists of n blocks with at most d unequal ones share one of the first
         d + 1 in any fixed order of blocks; fullest first avoids common ones.
         """
-        words = self.sketch(elements, band)
-        count, place, spread = self.blocks(elements, band)
+        needed = self.most_differences(band) + 1
+        count = needed + (needed + 1) // 2
+        words, place, spread = parity_sketch(elements, count)
         hashes = np.zeros(count, np.uint64)
         np.bitwise_xor.at(hashes, place, mix(spread))
         token = mix(hashes ^ mix(words ^ mix(np.arange(count) + (band << 32))))
         order = np.lexsort((token, -np.bitwise_count(words).astype(np.int64)))
-        return token[order[:self.most_differences(band) + 1]]
+        return token[order[:needed]]
+
+
+def parity_sketch(elements: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One 64-bit parity word per block, and each element's block and well-mixed hash.
+
+    Every element flips one bit, so two sketches differ in no more bits than the sets in elements.
+    """
+    spread = mix(elements)
+    place = (((spread >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
+    words = np.zeros(blocks, np.uint64)
+    np.bitwise_xor.at(words, place, np.uint64(1) << (spread & np.uint64(63)))
+    return words, place, spread
 
 
 def fingerprints(docs: DataFrame, rule: Rule) -> DataFrame:
@@ -167,7 +167,7 @@ def rivals(split: DataFrame, texts: DataFrame, rule: Rule, every: bool) -> DataF
 
     @F.arrow_udf("array<long>")
     def sketches(column: pa.Array, bands: pa.Array) -> pa.Array:
-        return pa.array([rule.sketch(x, band).astype(np.int64) for x, band in zip(rule.sets(column), bands.to_pylist())],
+        return pa.array([parity_sketch(x, band // BAND_PER_WORD + 1)[0].astype(np.int64) for x, band in zip(rule.sets(column), bands.to_pylist())],
                         pa.list_(pa.int64()))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:

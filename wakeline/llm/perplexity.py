@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.tables import rows_in
+from wakeline.llm.tables import rows_in, store
 from wakeline.llm.text import IS_BLANK, byte_slices, sums_by_text, word_hashes
 from wakeline.session import cut_lineage
 
@@ -187,7 +187,7 @@ def fit_classifier(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_i
     high = F.percentile_approx("log_perplexity", F.lit(QUANTILE), F.lit(10_000)).alias("limit")
     limits = known.filter("lang IS NOT NULL").groupBy("lang").agg(high).unionByName(
         known.agg(high).withColumn("lang", F.lit(None).cast("string")))
-    return Classifier(costs, cut_lineage(limits), scores)
+    return Classifier(costs, store(limits, "limits"), scores)  # a small file, so joins send it to the rows
 
 
 def keep_fluent(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text",

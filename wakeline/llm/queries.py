@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import bpe, jaccard, language, mixing, neighbours, pages, perplexity, quality_rules, unigram
-from wakeline.session import table_path
-
-
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+from wakeline.llm.tables import read_texts as read
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.session import run_dir
+from wakeline.session import run_dir, table_path
+
+
+#: Greatest size of the batches in which texts go to Python, as rows and as bytes.
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2_000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
+
+
+def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table that may hold long texts; the session's batches are kept small for it."""
+    for name, value in BATCH.items():
+        spark.conf.set(name, str(value))
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
