@@ -77,6 +77,23 @@ def test_report_csv_folder_combines_by_column_name(spark, tmp_path):
     assert a2["imo"] is None and a2["sog"] is None and a2["cog"] == 91.0
 
 
+def test_reports_without_optional_columns_lose_no_trip(spark, sf0001, tmp_path):
+    import pytest
+
+    from wakeline.operators.tracks import drop_incomplete
+    from wakeline.plans.preprocessing import read_ais_reports as read_all
+    from wakeline.sources.ais import AIS_REQUIRED, read_ais_csv, read_ais_reports
+    core = spark.read.parquet(f"{sf0001}/ais_reports.parquet").select(*AIS_REQUIRED)
+    core.write.parquet(str(tmp_path / "ais_reports.parquet"))
+    core.write.option("header", True).option("sep", ";").option("nullValue", "\\N").csv(str(tmp_path / "csv"))
+    complete = core.dropna().count()
+    assert complete > 0
+    assert drop_incomplete(read_ais_reports(spark, str(tmp_path / "ais_reports.parquet"))).count() == complete
+    assert drop_incomplete(read_ais_csv(spark, str(tmp_path / "csv"))).count() == complete
+    with pytest.raises(ValueError, match="callsign"):
+        read_all(spark, str(tmp_path))
+
+
 def test_gazetteer_csv_by_header(spark, tmp_path):
     from wakeline.sources.ais import read_gazetteer
     # A made-up gazetteer in the plain CSV layout (no port_name column).

@@ -16,6 +16,7 @@ from wakeline.functions.wkt import trip_wkt, wkb_linestring, wkb_point
 from wakeline.operators import ports as P
 from wakeline.operators import tracks as T
 from wakeline.session import cut_lineage, read_latest, run_dir, table_path, write_version
+from wakeline.sources.ais import AIS_SCHEMA
 from wakeline.sources.ais import read_ais_reports as read_reports
 from wakeline.sources.ais import read_gazetteer
 
@@ -98,8 +99,8 @@ def named_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def read_ais_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report under the declared schema, imo_nr -> imo, date_time_utc -> ts."""
-    return _reports(spark, data_dir)
+    """Every report with all declared columns, imo_nr -> imo, date_time_utc -> ts; fails if one is missing."""
+    return read_reports(spark, table_path(data_dir, "ais_reports"), required=AIS_SCHEMA.names)
 
 
 def normalize_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,16 +61,18 @@ def _check_columns(found: T.StructType, declared: T.StructType, required) -> Non
 def _read_declared(spark: SparkSession, path: str, schema: T.StructType, required) -> DataFrame:
     # The footer read is metadata only; it lets a missing column fail loudly
     # instead of coming back as nulls under the declared schema.
-    _check_columns(spark.read.parquet(path).schema, schema, required)
-    return spark.read.schema(schema).parquet(path)
+    # Columns that the input lacks stay out: as nulls they would make every row incomplete.
+    found = spark.read.parquet(path).schema
+    _check_columns(found, schema, required)
+    return spark.read.schema(T.StructType([f for f in schema.fields if f.name in found.names])).parquet(path)
 
 
-def read_ais_reports(spark: SparkSession, path: str, rename: bool = True) -> DataFrame:
-    """All 15 report columns under the declared schema; nothing filtered.
+def read_ais_reports(spark: SparkSession, path: str, rename: bool = True, required=AIS_REQUIRED) -> DataFrame:
+    """The report columns that the input has, under the declared schema; nothing filtered.
 
     ``rename`` gives the trip job's names: imo_nr -> imo, date_time_utc -> ts.
     """
-    df = _read_declared(spark, path, AIS_SCHEMA, AIS_REQUIRED)
+    df = _read_declared(spark, path, AIS_SCHEMA, required)
     return df.withColumnsRenamed(RENAMES) if rename else df
 
 
@@ -96,6 +98,8 @@ def _csv_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 def read_ais_csv(spark: SparkSession, folder: str, rename: bool = True) -> DataFrame:
     """Every ``*.csv`` of a report folder (``;`` separated, ``\\N`` for null).
 
+    Columns that no file has stay out; a file without a column that others have gives nulls.
+
     Files are grouped by header line and each group is read with its own
     header, then the groups are combined by column name, so files whose
     columns come in another order, or with extra columns, still line up.
@@ -115,7 +119,6 @@ def read_ais_csv(spark: SparkSession, folder: str, rename: bool = True) -> DataF
     cols = []
     for field in AIS_SCHEMA.fields:
         if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.trim(F.col(field.name))
         text = F.when(text.isin(*CSV_NULL_WORDS) | (text == ""), None).otherwise(text)
