@@ -34,6 +34,47 @@ def test_route_statuses(spark):
     assert out[1]["track"] is None and out[1]["track_no"] == 0
 
 
+def test_numbers_posted_as_text_are_rejected_and_posted_values_kept(spark):
+    good = {"trajectory_data": TRACK11, "origin": "XNHAV", "destination": "XNBRK", "horizon": 50, "EPSG": 3035}
+    window = {"trajectory_data": [WIN10], "origin": ["A"], "destination": ["B"], "length": [[50]], "horizon": 5, "EPSG": 4326}
+    text = [[str(x), str(y)] for x, y in TRACK11]
+    bodies = [
+        ("route_prediction", dict(good, trajectory_data=text)),
+        ("route_prediction", dict(good, horizon="50")),
+        ("route_prediction", dict(good, horizon=True)),
+        ("route_prediction", dict(good, EPSG=25832)),
+        ("route_prediction", dict(good, horizon=-1)),
+        ("route_prediction", dict(good, trajectory_data=[[1, 2.5]] * 10 + [[1e3, 4]], horizon=50.0)),
+        ("trajectory_prediction", dict(window, trajectory_data=[text[:10]])),
+        ("trajectory_prediction", dict(window, horizon="5")),
+        ("trajectory_prediction", window),
+    ]
+    rows = parse_requests(_df(spark, bodies)).orderBy("request_id").collect()
+    assert [(r["status"], r["epsg"], r["horizon"]) for r in rows] == [
+        ("bad_shape", 3035, 50), ("bad_horizon", 3035, None), ("bad_horizon", 3035, None), ("bad_epsg", 25832, 50),
+        ("bad_horizon", 3035, -1), ("ok", 3035, 50), ("bad_shape", 4326, 5), ("bad_horizon", 4326, None), ("ok", 4326, 5)]
+
+
+def test_stored_library_keeps_every_destination_as_it_is(spark, tmp_path):
+    from wakeline.sources.library import read_route_library
+    names = ["", "007", "xnstv", "XNSTV", "a/b=c", None]
+    track = [[1.0, 2.0]] * 50
+    rows = [(i, name, track[:11], track) for i, name in enumerate(names)]
+    source = str(tmp_path / "library")
+    spark.createDataFrame(rows, "lib_id long, destination string, src array<array<double>>, trg array<array<double>>").write.parquet(source)
+    stored = read_route_library(spark, source, str(tmp_path / "stored"), str(tmp_path / "rejects"))
+    assert {r["lib_id"]: r["destination"] for r in stored.collect()} == dict(enumerate(names[:5]))
+
+
+def test_model_tables_report_wrong_shapes(spark, tmp_path):
+    from wakeline.plans.serving import model_tables
+    rows = [("forecaster", "b2", [2], [0.0, 1.0], None), ("forecaster", "w2", [2, 2], [0.0, 1.0], None),
+            ("forecaster", "vocab_origin", [2], [0.0, 1.0], ["A"])]
+    spark.createDataFrame(rows, "model string, tensor string, shape array<int>, vals array<double>, labels array<string>") \
+        .write.parquet(str(tmp_path / "model_params.parquet"))
+    assert {r["tensor"]: r["ok"] for r in model_tables(spark, str(tmp_path)).collect()} == {"b2": True, "w2": False, "vocab_origin": False}
+
+
 def test_window_requests_one_row_per_track(spark):
     body = {"trajectory_data": [WIN10, WIN10, WIN10], "origin": ["A", "B", "C"], "destination": ["D", "E", " f"],
             "length": [[50.0], [60.0], [70.0]], "horizon": 5, "EPSG": 3035}

@@ -13,7 +13,7 @@ from wakeline.operators import features as FE
 from wakeline.operators import neural as N
 from wakeline.plans.preprocessing import named_trips
 from wakeline.session import cut_lineage, run_dir, table_path
-from wakeline.sources.library import Model, load_model, read_model_params
+from wakeline.sources.library import FOLDER_KEY, Model, by_destination, load_model, read_model_params
 
 WINDOW = 10
 LIB_PAST = 11
@@ -141,7 +141,7 @@ def build_route_library(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = w.select(*KEY, F.col("stop_loc_name").alias("destination"), F.col("x").alias("src"),
                    F.col("y").alias("trg"))
     path = run_dir(spark, "built_route_library")
-    lib.repartition("destination").write.partitionBy("destination").parquet(path)
+    by_destination(lib).write.partitionBy(FOLDER_KEY).parquet(path)
     return spark.read.parquet(path).select(*KEY, "destination", "src", "trg")
 
 

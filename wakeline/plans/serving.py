@@ -16,7 +16,7 @@ from wakeline.operators import neural as N
 from wakeline.plans.analogue import predict_route_knn
 from wakeline.session import run_dir, table_path
 from wakeline.sources import requests as R
-from wakeline.sources.library import Model, check_model_tables, load_model, model_frame, read_model_params
+from wakeline.sources.library import Model, check_model_tables, load_model, read_model_params
 
 KEYS = ["request_id", "track_no"]
 
@@ -113,9 +113,11 @@ def forecast_rows(parsed: DataFrame, scaled: DataFrame, pred: DataFrame, model:
 def predict_route_nn(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, s, fc, pred = _forecast_rows(spark, data_dir)
     out = forecast_rows(parsed, s, pred, fc)
-    path = run_dir(spark, "forecast_responses")
+    path = run_dir(spark, "route_forecasts")
     out.write.parquet(path)
-    return spark.read.parquet(path)
+    back = spark.read.parquet(path)
+    track_responses(back, R.FORECAST, "predictions", "predictions").write.parquet(run_dir(spark, "forecast_responses"))
+    return back
 
 
 def _anomaly_rows(spark: SparkSession, data_dir: str):
@@ -161,10 +163,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "anomaly_flags")
     rows.write.parquet(path)
     back = spark.read.parquet(path)
-    responses = back.groupBy("request_id").agg(
-        F.sort_array(F.collect_list(F.struct("track_no", "anomaly"))).alias("f"))
-    responses.select("request_id", F.to_json(F.struct(F.col("f.anomaly").alias("anomalies"))).alias("response")) \
-        .write.parquet(path + "-responses")
+    track_responses(back, R.ANOMALY, "anomaly", "anomalies").write.parquet(run_dir(spark, "anomaly_responses"))
     return back.select(*KEYS, "error", "anomaly", "status")
 
 
@@ -178,13 +177,10 @@ def anomaly_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every tensor, after a save and read-back of the fitted models."""
-    params = read_model_params(spark, table_path(data_dir, "model_params"))
-    fc, ae = load_model(params, N.FORECASTER), load_model(params, N.AUTOENCODER)
+    """Check every tensor, after a save and read-back of the tables."""
     path = run_dir(spark, "model_tables")
-    model_frame(spark, [fc, ae]).write.parquet(path)
-    back = spark.read.parquet(path)
-    return check_model_tables(back)
+    read_model_params(spark, table_path(data_dir, "model_params")).write.parquet(path)
+    return check_model_tables(spark.read.parquet(path))
 
 
 def flag_valid_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +198,12 @@ def slice_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.when(n > 0, F.lit(5)).cast("int").alias("first_minute"))
 
 
+def track_responses(rows: DataFrame, endpoint: str, value: str, name: str) -> DataFrame:
+    """One JSON body per request: each track's result and status, in track order."""
+    g = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("track_no", value, "status"))).alias("t"))
+    body = F.to_json(F.struct(F.col(f"t.{value}").alias(name), F.col("t.status").alias("status")))
+    return g.select("request_id", F.lit(endpoint).alias("endpoint"), body.alias("response"))
+
 
 def responses(route: DataFrame, forecast: DataFrame, anomaly: DataFrame) -> DataFrame:
     """One JSON body per request, results in track order, as each service answers.
@@ -213,13 +215,8 @@ def responses(route: DataFrame, forecast: DataFrame, anomaly: DataFrame) -> Data
                      F.to_json(F.struct(F.col("prediction").alias("prediction"),
                                         F.col("status").alias("status"))).alias("response"))
 
-    def per_track(df: DataFrame, endpoint: str, value: str, name: str) -> DataFrame:
-        g = df.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("track_no", value, "status"))).alias("t"))
-        body = F.to_json(F.struct(F.col(f"t.{value}").alias(name), F.col("t.status").alias("status")))
-        return g.select("request_id", F.lit(endpoint).alias("endpoint"), body.alias("response"))
-
-    f = per_track(forecast, R.FORECAST, "predictions", "predictions")
-    a = per_track(anomaly, R.ANOMALY, "anomaly", "anomalies")
+    f = track_responses(forecast, R.FORECAST, "predictions", "predictions")
+    a = track_responses(anomaly, R.ANOMALY, "anomaly", "anomalies")
     return r.unionByName(f).unionByName(a)
 
 

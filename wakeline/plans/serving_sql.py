@@ -37,7 +37,9 @@ WITH base AS (
     coalesce(json_type(j, '$.EPSG') NOT IN ('NULL'), false) AS has_e,
     coalesce(json_type(j, '$.length') NOT IN ('NULL'), false) AS has_l,
     try_cast(j->>'$.EPSG' AS DOUBLE) AS epsg_d,
-    try_cast(j->>'$.horizon' AS DOUBLE) AS horizon_d
+    CASE WHEN json_type(j, '$.horizon') <> 'VARCHAR' THEN try_cast(j->>'$.horizon' AS DOUBLE) END AS horizon_d,
+    -- text, true or false among the points
+    coalesce(regexp_matches(CAST(j->'$.trajectory_data' AS VARCHAR), '["tf]'), false) AS not_numbers
   FROM base
 ), route AS (
   SELECT *, try_cast(j->'$.trajectory_data' AS DOUBLE[][]) AS track,
@@ -45,16 +47,16 @@ WITH base AS (
   FROM f WHERE endpoint = 'route_prediction'
 ), route_rows AS (
   SELECT request_id, 0 AS track_no, endpoint,
-    CASE WHEN ok_json AND epsg_d IN (4326.0, 3035.0) THEN CAST(epsg_d AS INTEGER) END AS epsg,
+    CASE WHEN ok_json AND epsg_d = round(epsg_d) AND abs(epsg_d) <= 2147483647 THEN CAST(epsg_d AS INTEGER) END AS epsg,
     CASE WHEN ok_json THEN origin END AS origin,
     CASE WHEN ok_json THEN destination END AS destination,
-    CASE WHEN ok_json AND horizon_d >= 0 AND horizon_d = floor(horizon_d) AND horizon_d <= 2147483647
+    CASE WHEN ok_json AND horizon_d = floor(horizon_d) AND abs(horizon_d) <= 2147483647
          THEN CAST(horizon_d AS INTEGER) END AS horizon,
     CAST(NULL AS DOUBLE) AS length,
     CASE WHEN ok_json THEN track END AS track,
     CASE WHEN NOT ok_json THEN 'bad_json'
          WHEN NOT (has_td AND has_o AND has_d AND has_h AND has_e) THEN 'missing_field'
-         WHEN track IS NULL OR len(track) <> 11
+         WHEN track IS NULL OR not_numbers OR len(track) <> 11
               OR NOT coalesce(list_bool_and(list_transform(track, lambda p: coalesce(len(p) = 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL, false))), true)
               THEN 'bad_shape'
          WHEN epsg_d IS NULL OR epsg_d NOT IN (4326.0, 3035.0) THEN 'bad_epsg'
@@ -72,7 +74,7 @@ WITH base AS (
     CASE WHEN NOT ok_json THEN 'bad_json'
          WHEN NOT (has_td AND has_o AND has_d AND has_e
                    AND (endpoint = 'anomaly_detection' OR (has_l AND has_h))) THEN 'missing_field'
-         WHEN tracks IS NULL OR origins IS NULL OR destinations IS NULL
+         WHEN tracks IS NULL OR not_numbers OR origins IS NULL OR destinations IS NULL
               OR NOT coalesce(list_bool_and(list_transform(tracks, lambda t: coalesce(t IS NOT NULL AND len(t) = 10
                     AND coalesce(list_bool_and(list_transform(t, lambda p: coalesce(len(p) = 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL, false))), true), false))), true)
               OR len(origins) <> len(tracks) OR len(destinations) <> len(tracks)
@@ -86,11 +88,11 @@ WITH base AS (
   FROM win
 ), win_rows AS (
   SELECT request_id, CAST(k AS INTEGER) AS track_no, endpoint,
-    CASE WHEN ok_json AND epsg_d IN (4326.0, 3035.0) THEN CAST(epsg_d AS INTEGER) END AS epsg,
+    CASE WHEN ok_json AND epsg_d = round(epsg_d) AND abs(epsg_d) <= 2147483647 THEN CAST(epsg_d AS INTEGER) END AS epsg,
     CASE WHEN ok_json THEN origins[k + 1] END AS origin,
     CASE WHEN ok_json THEN destinations[k + 1] END AS destination,
-    CASE WHEN ok_json AND endpoint = 'trajectory_prediction' AND horizon_d >= 0 AND horizon_d = floor(horizon_d)
-              AND horizon_d <= 2147483647 THEN CAST(horizon_d AS INTEGER) END AS horizon,
+    CASE WHEN ok_json AND endpoint = 'trajectory_prediction' AND horizon_d = floor(horizon_d)
+              AND abs(horizon_d) <= 2147483647 THEN CAST(horizon_d AS INTEGER) END AS horizon,
     CASE WHEN ok_json THEN lengths[k + 1][1] END AS length,
     CASE WHEN ok_json THEN tracks[k + 1] END AS track,
     status

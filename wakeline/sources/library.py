@@ -24,14 +24,26 @@ def library_valid(lib: DataFrame) -> Column:
     return F.col("destination").isNotNull() & _points_ok(F.col("src"), SRC_POINTS) & _points_ok(F.col("trg"), TRG_POINTS)
 
 
+#: Column that names the folder of a stored library's destination.
+FOLDER_KEY = "to"
+
+
+def by_destination(lib: DataFrame) -> DataFrame:
+    """Library rows laid out for one folder per destination, busy ones over many tasks.
+
+    The folder's name has a leading ``=``, so that an empty or numeric destination
+    is a valid name too; the destination itself stays a column of the files.
+    """
+    return lib.withColumn(FOLDER_KEY, F.concat(F.lit("="), "destination")).hint("rebalance", F.col(FOLDER_KEY))
+
+
 def read_route_library(spark: SparkSession, path: str, store_path: str | None = None,
                        quarantine_path: str | None = None) -> DataFrame:
     """Valid library entries (destination kept as stored; case counts).
 
     With ``store_path`` the valid entries are stored (as a new version)
-    partitioned by destination, so a request's candidates are read by
-    partition pruning; with ``quarantine_path`` the invalid entries are kept
-    there.
+    partitioned by destination; with ``quarantine_path`` the invalid entries
+    are kept there.
     """
     lib = spark.read.parquet(path).select("lib_id", "destination", "src", "trg")
     checked = lib.withColumn("_valid", library_valid(lib))
@@ -39,7 +51,7 @@ def read_route_library(spark: SparkSession, path: str, store_path: str | None =
         write_version(checked.filter(~F.col("_valid")).drop("_valid"), quarantine_path)
     valid = checked.filter("_valid").drop("_valid")
     if store_path is not None:
-        folder = write_version(valid.repartition("destination"), store_path, ["destination"])
+        folder = write_version(by_destination(valid), store_path, [FOLDER_KEY])
         return spark.read.parquet(folder).select("lib_id", "destination", "src", "trg")
     return valid
 
@@ -57,7 +69,7 @@ def check_model_tables(params: DataFrame) -> DataFrame:
     vocab_ok = F.when(F.col("tensor").startswith("vocab_"),
                       F.coalesce(F.size("labels") == n, F.lit(False))).otherwise(F.lit(True))
     return params.select("model", "tensor", n.cast("int").alias("n_values"),
-                         ((prod == n) & vocab_ok).alias("ok"))
+                         F.coalesce((prod == n) & vocab_ok, F.lit(False)).alias("ok"))
 
 
 @dataclass

@@ -19,7 +19,7 @@ FORECAST = "trajectory_prediction"
 ANOMALY = "anomaly_detection"
 
 ROUTE_POINTS = 11
-MAX_HORIZON = 2 ** 31 - 1
+MAX_INT = 2 ** 31 - 1
 WINDOW_POINTS = 10
 
 # Declared body schema: field -> Spark type, per service.
@@ -46,6 +46,16 @@ def _typed(field: str, dtype: str) -> Column:
     return F.expr(f"try_variant_get(v, '$.{field}', '{dtype}')")
 
 
+def _numbers(field: str) -> Column:
+    """Whether a posted value holds only JSON numbers; text and booleans would cast to them."""
+    return ~F.expr(f"schema_of_variant(variant_get(v, '$.{field}'))").rlike("STRING|BOOLEAN|VARIANT|OBJECT")
+
+
+def _whole(value: Column) -> Column:
+    """A posted number as an integer, null where it isn't one."""
+    return F.when((value == F.rint(value)) & (F.abs(value) <= MAX_INT), value.cast("int"))
+
+
 def _good_points(track: Column, n_points: int) -> Column:
     return (F.size(track) == n_points) & F.forall(
         track, lambda p: (F.size(p) == 2) & F.try_element_at(p, F.lit(1)).isNotNull()
@@ -74,8 +84,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def _scalar_checks(df: DataFrame, fields: dict[str, str], has_horizon: bool) -> dict[str, Column]:
     epsg = F.col("epsg_d")
     bad_epsg = epsg.isNull() | ~epsg.isin(*[float(c) for c in SUPPORTED_EPSG])
-    h = F.col("horizon_d")
-    bad_h = (h.isNull() | (h < 0) | (h != F.floor(h)) | (h > MAX_HORIZON)) if has_horizon else F.lit(False)
+    h = _whole(F.col("horizon_d"))
+    bad_h = (h.isNull() | (h < 0)) if has_horizon else F.lit(False)
     missing = F.lit(False)
     for f in fields:
         missing = missing | ~_present(F.col("v"), f)
@@ -88,19 +98,20 @@ def _route_rows(df: DataFrame) -> DataFrame:
                    _typed("trajectory_data", fields["trajectory_data"]).alias("track"),
                    _typed("origin", "string").alias("origin"),
                    _typed("destination", "string").alias("destination"),
-                   _typed("horizon", "double").alias("horizon_d"),
-                   _typed("EPSG", "double").alias("epsg_d"))
+                   F.when(_numbers("horizon"), _typed("horizon", "double")).alias("horizon_d"),
+                   _typed("EPSG", "double").alias("epsg_d"),
+                   _numbers("trajectory_data").alias("numeric"))
     c = _scalar_checks(df, fields, True)
-    bad_shape = F.col("track").isNull() | ~_good_points(F.col("track"), ROUTE_POINTS)
+    bad_shape = F.col("track").isNull() | ~F.col("numeric") | ~_good_points(F.col("track"), ROUTE_POINTS)
     status = _status([("bad_json", F.col("v").isNull()), ("missing_field", c["missing"]),
                       ("bad_shape", bad_shape), ("bad_epsg", c["bad_epsg"]), ("bad_horizon", c["bad_h"])])
     ok_num = F.col("v").isNotNull()
     return df.select(
         "request_id", F.lit(0).alias("track_no"), "endpoint",
-        F.when(ok_num & ~c["bad_epsg"], F.col("epsg_d").cast("int")).alias("epsg"),
+        F.when(ok_num, _whole(F.col("epsg_d"))).alias("epsg"),
         F.when(ok_num, F.col("origin")).alias("origin"),
         F.when(ok_num, F.col("destination")).alias("destination"),
-        F.when(ok_num & ~c["bad_h"], F.col("horizon_d").cast("int")).alias("horizon"),
+        F.when(ok_num, _whole(F.col("horizon_d"))).alias("horizon"),
         F.lit(None).cast("double").alias("length"),
         F.when(ok_num, F.col("track")).alias("track"),
         status.alias("status"),
@@ -114,15 +125,16 @@ def _window_rows(df: DataFrame, endpoint: str) -> DataFrame:
     sel = [_typed("trajectory_data", fields["trajectory_data"]).alias("tracks"),
            _typed("origin", "array<string>").alias("origins"),
            _typed("destination", "array<string>").alias("destinations"),
-           _typed("EPSG", "double").alias("epsg_d")]
+           _typed("EPSG", "double").alias("epsg_d"),
+           _numbers("trajectory_data").alias("numeric")]
     sel.append(_typed("length", "array<array<double>>").alias("lengths") if has_len
                else F.lit(None).cast("array<array<double>>").alias("lengths"))
-    sel.append(_typed("horizon", "double").alias("horizon_d") if has_h
+    sel.append(F.when(_numbers("horizon"), _typed("horizon", "double")).alias("horizon_d") if has_h
                else F.lit(None).cast("double").alias("horizon_d"))
     df = df.select("request_id", "endpoint", "v", *sel)
     c = _scalar_checks(df, fields, has_h)
     n = F.size("tracks")
-    shape_bad = (F.col("tracks").isNull() | F.col("origins").isNull() | F.col("destinations").isNull()
+    shape_bad = (F.col("tracks").isNull() | ~F.col("numeric") | F.col("origins").isNull() | F.col("destinations").isNull()
                  | ~F.forall("tracks", lambda t: t.isNotNull() & _good_points(t, WINDOW_POINTS))
                  | (F.size("origins") != n) | (F.size("destinations") != n))
     if has_len:
@@ -139,10 +151,10 @@ def _window_rows(df: DataFrame, endpoint: str) -> DataFrame:
     ok_num = F.col("v").isNotNull()
     return df.select(
         "request_id", F.col("track_no").cast("int").alias("track_no"), "endpoint",
-        F.when(ok_num & ~c["bad_epsg"], F.col("epsg_d").cast("int")).alias("epsg"),
+        F.when(ok_num, _whole(F.col("epsg_d"))).alias("epsg"),
         F.when(ok_num, F.try_element_at("origins", i + 1)).alias("origin"),
         F.when(ok_num, F.try_element_at("destinations", i + 1)).alias("destination"),
-        F.when(ok_num & ~c["bad_h"], F.col("horizon_d").cast("int")).alias("horizon"),
+        F.when(ok_num, _whole(F.col("horizon_d"))).alias("horizon"),
         F.when(ok_num, F.try_element_at(F.try_element_at("lengths", i + 1), F.lit(1))).alias("length"),
         F.when(ok_num, F.col("track")).alias("track"),
         "status",
