@@ -104,3 +104,30 @@ def test_linear_start_equals_least_squares():
     q = TR.linear_start(p, v.T @ v, v.T @ y, float(np.abs(v[:, :-1]).max()) * 1.1)
     loss, _ = TR.mlp_loss_grad(q, x, y, oc, dc, cont)
     assert loss < 1e-10
+
+
+def test_training_is_the_same_whatever_the_input_order_and_partitions(spark):
+    from wakeline.functions import training as TR
+    from wakeline.operators import training as OT
+    rng = np.random.default_rng(3)
+    # Straight made-up tracks with some noise.
+    rows = []
+    for i in range(600):
+        start, step = rng.uniform(0.2, 0.8, 2), rng.uniform(-0.01, 0.01, 2)
+        path = start + np.arange(11)[:, None] * step + rng.normal(0, 1e-4, (11, 2))
+        rows.append((i, 0, 0, path[:10].ravel().tolist(), path[10].tolist(), i % 2, i % 3, [0.5]))
+    schema = "imo long, start_time long, start_step int, xf array<double>, yf array<double>, oc int, dc int, cont array<double>"
+    names = ["w1", "b1", "w2", "b2", "emb_origin", "emb_destination"]
+    results = []
+    for order, parts in ((rows, 2), (rows[::-1], 7)):
+        shards = OT.make_shards(spark.createDataFrame(order, schema).repartition(parts), 5, shard_rows=6)
+        assert shards.n == 100 > OT.FAN_IN and shards.rows.rdd.getNumPartitions() == 100
+        p = TR.init_forecaster(np.random.default_rng(1), 20, (2, 3), 1)
+        gram, cross, bound = OT.linear_statistics(shards, p)
+        assert gram[-1, -1] == 600
+        log = []
+        p = OT.fit(shards, shards, OT.ForecastTask(), TR.linear_start(p, gram, cross, bound), names, 5, 1, 1e-6, 4, log)
+        assert log[0][2] < 1e-6
+        results.append((p, log))
+    assert results[0][1] == results[1][1]
+    assert all(np.array_equal(results[0][0][k], results[1][0][k]) for k in names)
