@@ -9,6 +9,7 @@ reach the Spark driver, where they become literals in the plan.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,11 +73,14 @@ class MinMax:
 
 
 def fit_min_max(df: DataFrame, features: list[str]) -> MinMax:
-    """One aggregate pass; only 2 numbers per feature come back."""
+    """One aggregate pass; only 2 numbers per feature come back, NaN where there are no values."""
     aggs = [F.min(c).alias(f"min_{c}") for c in features] + [F.max(c).alias(f"max_{c}") for c in features]
     row = df.agg(*aggs).collect()[0]
-    return MinMax(tuple(features), tuple(float(row[f"min_{c}"]) for c in features),
-                  tuple(float(row[f"max_{c}"]) for c in features))
+
+    def values(stat: str) -> tuple[float, ...]:
+        return tuple(math.nan if row[f"{stat}_{c}"] is None else float(row[f"{stat}_{c}"]) for c in features)
+
+    return MinMax(tuple(features), values("min"), values("max"))
 
 
 def scale_dynamic(steps: DataFrame, scaler: MinMax) -> DataFrame:
@@ -149,28 +153,25 @@ def window_starts(n_steps: Column, span: int) -> Column:
 def sliding_windows(trips: DataFrame, path: Column, window: int = 10, stride: int = 1,
                     keep: list[str] | None = None) -> DataFrame:
     """All windows of ``window`` steps: imo, start_time, start_step, x (+ kept columns)."""
-    keep = keep or []
-    df = trips.select(*TRIP_KEY, *keep, path.alias("path"))
-    starts = window_starts(F.size("path"), window)
-    if stride > 1:
-        starts = F.filter(starts, lambda s: s % stride == 0)
-    df = df.select(*TRIP_KEY, *keep, "path", F.explode(starts).alias("start_step"))
-    return df.select(*TRIP_KEY, F.col("start_step").cast("int").alias("start_step"), *keep,
-                     F.slice("path", F.col("start_step") + 1, window).alias("x"))
+    return _windows(trips, path, window, 0, stride, keep or []).drop("y")
 
 
 def supervised_windows(trips: DataFrame, path: Column, window: int = 10, horizon: int = 1,
                        stride: int = 1, keep: list[str] | None = None) -> DataFrame:
     """All (window past steps, horizon next steps) pairs: start_step, x, y."""
-    keep = keep or []
-    df = trips.select(*TRIP_KEY, *keep, path.alias("path"))
+    return _windows(trips, path, window, horizon, stride, keep or [])
+
+
+def _windows(trips: DataFrame, path: Column, window: int, horizon: int, stride: int, keep: list[str]) -> DataFrame:
     starts = window_starts(F.size("path"), window + horizon)
     if stride > 1:
         starts = F.filter(starts, lambda s: s % stride == 0)
-    df = df.select(*TRIP_KEY, *keep, "path", F.explode(starts).alias("start_step"))
-    return df.select(*TRIP_KEY, F.col("start_step").cast("int").alias("start_step"), *keep,
-                     F.slice("path", F.col("start_step") + 1, window).alias("x"),
-                     F.slice("path", F.col("start_step") + 1 + window, horizon).alias("y"))
+    # Windows are cut before the explode: their rows then don't carry the whole path.
+    cut = F.transform(starts, lambda s: F.struct(
+        s.cast("int").alias("start_step"), F.slice("path", s + 1, window).alias("x"),
+        F.slice("path", s + 1 + window, horizon).alias("y")))
+    df = trips.select(*TRIP_KEY, *keep, path.alias("path")).select(*TRIP_KEY, *keep, F.explode(cut).alias("w"))
+    return df.select(*TRIP_KEY, "w.start_step", *keep, "w.x", "w.y")
 
 
 def scaled_path(path: Column, scaler: MinMax) -> Column:

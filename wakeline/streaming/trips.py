@@ -89,7 +89,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         return
     tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     new = (T.fixes(batch.withColumnsRenamed(RENAMES)).withColumn("imo_bucket", _bucket())
-           .withColumn("day", F.to_date("ts")))
+           .withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))))
     # A fresh folder per attempt: fixes left by an attempt that stopped early are
     # exact repeats of this attempt's, and deduplication collapses them.
     new.write.partitionBy("imo_bucket", "day").parquet(f"{state_dir}/fixes/attempt={tag}")
