@@ -34,7 +34,7 @@ class AnalogueStages:
         self.queries = cut_lineage(route_queries(spark, data_dir))
         self.library = library(spark, data_dir)
         self.pairs = A.candidates(self.queries, self.library)
-        self.distances = A.track_distances(self.pairs, self.queries, self.library)
+        self.distances = A.track_distances(self.queries, self.library)
         self.nearest = A.nearest_tracks(self.distances)
         self.weighted = A.neighbour_weights(self.nearest)
         self.neighbours = cut_lineage(A.neighbour_rows(self.weighted, self.library))
