@@ -256,8 +256,7 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
     pts = F.sort_array(F.collect_list(F.struct("step", "ts", "lon", "lat", "sog", "cog")))
     df = grid.groupBy("imo", "seg").agg(
         F.count("*").alias("n_points"),
-        F.first("mmsi").alias("mmsi"),
-        F.first("length").alias("length"),
+        F.min_by(F.struct("mmsi", "length"), "step").alias("vessel"),
         pts.alias("pts"),
     ).filter(F.col("n_points") > F.lit(min_points))
 
@@ -270,7 +269,7 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
     return df.select(
         "imo",
         first["ts"].alias("start_time"),
-        "mmsi", "length",
+        "vessel.mmsi", "vessel.length",
         last["ts"].alias("stop_time"),
         first["lon"].alias("start_lon"), first["lat"].alias("start_lat"),
         last["lon"].alias("stop_lon"), last["lat"].alias("stop_lat"),
@@ -280,6 +279,11 @@ def build_trips(grid: DataFrame, min_points: int = MIN_GRID_POINTS) -> DataFrame
     )
 
 
+def trips_of_fixes(segmented: DataFrame) -> DataFrame:
+    """One row per segment like :func:`build_trips`, but of the fixes themselves, not of grid points."""
+    return build_trips(segmented.withColumn("step", F.unix_micros("ts")), min_points=0)
+
+
 def trips_from_reports(reports: DataFrame, **params) -> DataFrame:
     """Renamed raw reports to the trip table of build_trips."""
     min_sog = params.pop("min_sog", MIN_SOG)

@@ -16,7 +16,7 @@ from wakeline.functions.wkt import trip_wkt, wkb_linestring, wkb_point
 from wakeline.operators import ports as P
 from wakeline.operators import tracks as T
 from wakeline.session import cut_lineage, read_latest, run_dir, table_path, write_version
-from wakeline.sources.ais import AIS_SCHEMA
+from wakeline.sources.ais import AIS_REQUIRED, AIS_SCHEMA, RENAMES, read_ais_csv
 from wakeline.sources.ais import read_ais_reports as read_reports
 from wakeline.sources.ais import read_gazetteer
 
@@ -231,6 +231,13 @@ def build_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_trips(spark, data_dir).select(*NAMED_TRIP_COLUMNS)
 
 
+def trips_from_csv_folder(spark: SparkSession, folder: str, gazetteer: DataFrame) -> DataFrame:
+    """The whole job from a folder of report CSV files, whose columns may differ."""
+    reports = read_ais_csv(spark, folder, complete=True).select(*[RENAMES.get(c, c) for c in AIS_REQUIRED])
+    trips = TripStages(reports, gazetteer).trip_table()
+    return write_trip_table(trips, run_dir(spark, "trip_table")).select(*NAMED_TRIP_COLUMNS)
+
+
 def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     back = named_trips(spark, data_dir)
     return back.select("imo", "start_time", "start_loc_name", "stop_loc_name",

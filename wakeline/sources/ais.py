@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +40,9 @@ GAZETTEER_SCHEMA = T.StructType([
 
 RENAMES = {"imo_nr": "imo", "date_time_utc": "ts"}
 
-# Words pandas reads as missing in a CSV field, besides the empty string and \N.
-CSV_NULL_WORDS = ("NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "-nan", "<NA>")
+# What stands for a missing value in a report file, besides an empty field.
+CSV_NULL_WORDS = ("\\N", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                  "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null")
 
 
 def _check_columns(found: T.StructType, declared: T.StructType, required) -> None:
@@ -77,14 +80,15 @@ def read_ais_reports(spark: SparkSession, path: str, rename: bool = True, requir
 
 
 def _csv_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Files of a folder ending in .csv, grouped by their header line (metadata reads only)."""
+    """Files under a folder ending in .csv, grouped by their header line (the only line read here)."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(folder)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     groups: dict[str, list[str]] = {}
-    for st in fs.listStatus(base):
-        path = st.getPath()
-        if not st.isFile() or not path.getName().endswith(".csv"):
+    files = fs.listFiles(base, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if not path.getName().endswith(".csv"):
             continue
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
         try:
@@ -95,46 +99,50 @@ def _csv_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return groups
 
 
-def read_ais_csv(spark: SparkSession, folder: str, rename: bool = True) -> DataFrame:
-    """Every ``*.csv`` of a report folder (``;`` separated, ``\\N`` for null).
+def _csv_value(field: T.StructField) -> Column:
+    """A text column as its declared type; missing and unreadable values are null."""
+    text = F.col(field.name)
+    text = F.when(text.isin("", *CSV_NULL_WORDS), None).otherwise(text)
+    if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+        return text.try_cast("double").try_cast(field.dataType)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.try_to_timestamp(text)
+    return text.try_cast(field.dataType)
+
 
-    Columns that no file has stay out; a file without a column that others have gives nulls.
+def read_ais_csv(spark: SparkSession, folder: str, rename: bool = True, complete: bool = False) -> DataFrame:
+    """Every ``*.csv`` under a report folder (``;`` separated, ``"`` around text that needs it).
 
-    Files are grouped by header line and each group is read with its own
-    header, then the groups are combined by column name, so files whose
-    columns come in another order, or with extra columns, still line up.
+    Files are grouped by header line and combined by column name, so columns
+    may come in any order and some files may have more of them. A column that a
+    file lacks is null in its rows; one that no file has stays out. Every file
+    needs the columns of ``AIS_REQUIRED``.
+
+    With ``complete``, rows that miss a value of their own file's columns are
+    dropped, which can't be told any more once the files are combined.
     """
     groups = _csv_headers(spark, folder)
     if not groups:
         raise ValueError(f"no .csv files in {folder}")
-    parts = [spark.read.option("header", True).option("sep", ";").option("nullValue", "\\N")
-             .option("inferSchema", False).csv(files) for files in groups.values()]
-    raw = parts[0]
-    for p in parts[1:]:
-        raw = raw.unionByName(p, allowMissingColumns=True)
-    present = set(raw.columns)
-    missing = [c for c in AIS_REQUIRED if c not in present]
-    if missing:
-        raise ValueError(f"report files lack required columns: {missing}")
-    cols = []
-    for field in AIS_SCHEMA.fields:
-        if field.name not in present:
-            continue
-        text = F.trim(F.col(field.name))
-        text = F.when(text.isin(*CSV_NULL_WORDS) | (text == ""), None).otherwise(text)
-        if isinstance(field.dataType, (T.LongType, T.IntegerType)):
-            value = text.try_cast("double").try_cast(field.dataType)
-        elif isinstance(field.dataType, T.TimestampType):
-            value = F.try_to_timestamp(text)
-        elif isinstance(field.dataType, T.StringType):
-            value = text
-        else:
-            value = text.try_cast(field.dataType)
-        cols.append(value.alias(field.name))
-    df = raw.select(*cols)
+    parts = []
+    for files in groups.values():
+        # Text may hold line breaks; such files are read whole, one task each.
+        raw = (spark.read.options(header=True, sep=";", quote='"', escape='"', multiLine=True, recursiveFileLookup=True)
+               .csv(files))
+        missing = [c for c in AIS_REQUIRED if c not in raw.columns]
+        if missing:
+            raise ValueError(f"report files lack required columns {missing}: {files[0]}")
+        part = raw.select(*[_csv_value(f).alias(f.name) for f in AIS_SCHEMA.fields if f.name in raw.columns])
+        parts.append(part.dropna() if complete else part)
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return df.withColumnsRenamed(RENAMES) if rename else df
 
 
+def read_port_names(spark: SparkSession, path: str) -> DataFrame:
+    """locode and port_name of every gazetteer row, those without a position included."""
+    return _read_declared(spark, path, GAZETTEER_SCHEMA, ("locode", "port_name")).select("locode", "port_name")
+
+
 def read_gazetteer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Gazetteer rows with every column present, with EPSG:3035 x, y.
 
