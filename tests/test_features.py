@@ -1,8 +1,10 @@
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from wakeline.operators import features as FE
+from wakeline.plans import datasets as ds
 
 T0 = datetime(2024, 3, 1)
 
@@ -87,3 +89,18 @@ def test_kth_smallest_is_the_exact_order_statistic(spark):
         got = kth_smallest(spark.createDataFrame([(float(x),) for x in v], "error double"), 995, 1000).collect()[0]
         k = -(-n * 995 // 1000)
         assert got["n"] == n and got["threshold"] == np.sort(v)[k - 1]
+
+
+def test_motion_windows_hold_scaled_steps_and_codes(spark, sf001):
+    trips = ds.named_trips(spark, sf001).cache()
+    rows = ds.motion_windows(trips).cache()
+    expected = trips.agg(F.sum(F.greatest(F.size("ts") - 19, F.lit(0)))).first()[0]
+    assert rows.count() == expected > 0
+    vessels = {v: i for i, v in enumerate(sorted({r["mmsi"] for r in trips.select("mmsi").collect()}))}
+    speeds = [v for r in trips.select("sog").collect() for v in r["sog"]]
+    trip = trips.filter(F.size("ts") >= 20).orderBy("imo", "start_time").first()
+    row = rows.filter((F.col("imo") == trip["imo"]) & (F.col("start_time") == F.lit(trip["start_time"])) & (F.col("start_step") == 0)).first()
+    assert row["x_cat"] == [vessels[trip["mmsi"]]] and len(row["x"]) == len(row["y"]) == 10
+    scaled = [(v - min(speeds)) / (max(speeds) - min(speeds)) for v in trip["sog"][:20]]
+    assert [p[2] for p in row["x"] + row["y"]] == pytest.approx(scaled)
+    assert all(0 <= v <= 1 for p in row["x"] for v in p)

@@ -1,10 +1,13 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import project_array
 from wakeline.operators import ports as P
+from wakeline.operators.components import components
+from wakeline.operators.dbscan import dbscan
 
 T0 = datetime(2024, 3, 1)
 
@@ -124,3 +127,22 @@ def test_trip_job_names_every_kept_trip(spark, sf001):
     assert named.filter(F.col("start_loc_name").isNull() | F.col("stop_loc_name").isNull()).count() == 0
     assert named.count() == s.kept.count()
     assert s.kept.filter(F.col("length") < 45).count() == 0
+
+
+def test_a_busy_port_is_one_cluster(spark):
+    # Made-up endpoints: 100,000 in a disc of 1.5 km, and a chain of small groups that is one cluster of its own.
+    rng = np.random.default_rng(3)
+    radius, angle = 1500 * np.sqrt(rng.random(100_000)), 2 * np.pi * rng.random(100_000)
+    port = np.stack([radius * np.cos(angle), radius * np.sin(angle)], axis=1)
+    chain = np.repeat(np.stack([10_000 + 590.0 * np.arange(60), np.zeros(60)], axis=1), 30, axis=0)
+    xy = np.concatenate([port, chain])
+    points = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(xy)), "x": xy[:, 0], "y": xy[:, 1]}))
+    labels = dbscan(points, ["id"], [F.col("id")], 600.0, 25)
+    assert {(r["label"], r["count"]) for r in labels.groupBy("label").count().collect()} == {(0, 100_000), (1, 1800)}
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = components(edges).collect()
+    assert len(found) == 200 and {r["component"] for r in found} == {1}
+    assert components(edges.limit(0)).count() == 0

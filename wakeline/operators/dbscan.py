@@ -8,10 +8,10 @@ cell key plus a distance predicate; nothing compares all pairs.
 1. A cell holding at least min_samples points is all core.  A point of a
    sparse cell is counted against the points of its neighbour cells.
 2. Two core cells are linked when some pair of their core points is within
-   eps.  Bounding boxes decide most pairs; only undecided pairs compare
-   points, and only points near the other cell's box.
-3. Connected components of the cell graph by iterated min-label propagation
-   (Kiveris et al., 2014), each round checkpointed to cut the lineage.
+   eps.  Bounding boxes of the cells, then of parts of them, decide nearly
+   all pairs; points are compared only where both leave a pair open.
+3. Connected components of the cell graph, in few rounds however long a
+   chain of cells is.
 4. Clusters are numbered 0, 1, ... by their first core point in a caller's
    order; a border point takes the lowest label of a core point within eps;
    all others are noise (-1).
@@ -27,9 +27,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators.components import components
 from wakeline.session import cut_lineage
 
 CELL_SPAN = 1 << 32
+SPLIT = 8  # parts per side of a cell whose box doesn't settle a link
 
 
 def _offsets() -> list[tuple[int, int]]:
@@ -51,8 +53,57 @@ def _within(eps: float) -> Column:
     return dx * dx + dy * dy <= F.lit(float(eps) * float(eps))
 
 
+def _boxes(points: DataFrame, *keys: str) -> DataFrame:
+    return points.groupBy(*keys).agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+
+
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
+
+
+def _box_distances() -> dict[str, Column]:
+    """Squares of the least and greatest distance that points of boxes a and b can have."""
+    near, far = [], []
+    for low, high in (("x0", "x1"), ("y0", "y1")):
+        ahead = F.col(f"b_{low}") - F.col(f"a_{high}")
+        behind = F.col(f"a_{low}") - F.col(f"b_{high}")
+        near.append(F.greatest(ahead, behind, F.lit(0.0)))
+        far.append(F.greatest(-ahead, -behind))
+    return {"near2": near[0] * near[0] + near[1] * near[1], "far2": far[0] * far[0] + far[1] * far[1]}
+
+
+def linked_cells(core: DataFrame, side: float, eps: float) -> DataFrame:
+    """Pairs (a, b) of cells that have core points within eps of each other.
+
+    Boxes around the points settle most pairs. The others are split into
+    ``SPLIT`` x ``SPLIT`` parts with boxes of their own, of which one sure pair is
+    enough; points are compared only between parts that leave their cells open.
+    """
+    e2 = F.lit(float(eps) * float(eps))
+    pair = ["a_cid", "b_cid"]
+    boxes = _boxes(core, "cid", "cx", "cy")
+    near = (_prefixed(boxes, "a").select("*", _neighbour_cells(F.col("a_cx"), F.col("a_cy")).alias("n"))
+            .join(_prefixed(boxes, "b"), (F.col("n.ncx") == F.col("b_cx")) & (F.col("n.ncy") == F.col("b_cy")))
+            .filter("a_cid < b_cid").withColumns(_box_distances()).filter(F.col("near2") <= e2)
+            .select(*pair, (F.col("far2") <= e2).alias("sure")))
+    near = cut_lineage(near)
+    points = core.select("cid", F.floor(F.col("x") * SPLIT / side).alias("px"), F.floor(F.col("y") * SPLIT / side).alias("py"), "x", "y")
+    parts = _boxes(points, "cid", "px", "py")
+    halves = (near.filter("NOT sure").select(*pair).join(_prefixed(parts, "a"), "a_cid").join(_prefixed(parts, "b"), "b_cid")
+              .withColumns(_box_distances()).filter(F.col("near2") <= e2)
+              .select(*pair, "a_px", "a_py", "b_px", "b_py", (F.col("far2") <= e2).alias("sure")))
+    halves = cut_lineage(halves)
+    settled = halves.filter("sure").select(*pair).distinct()
+    compared = (halves.filter("NOT sure").join(settled, pair, "left_anti")
+                .join(_prefixed(points, "a"), ["a_cid", "a_px", "a_py"]).join(_prefixed(points, "b"), ["b_cid", "b_px", "b_py"])
+                .select(*pair, F.col("a_x").alias("x"), F.col("a_y").alias("y"), F.col("b_x").alias("ox"), F.col("b_y").alias("oy"))
+                .filter(_within(eps)).select(*pair).distinct())
+    return near.filter("sure").select(*pair).union(settled).union(compared).toDF("a", "b")
+
+
 def dbscan(points: DataFrame, key_cols: list[str], order: list[Column], eps: float = 600.0,
-           min_samples: int = 25, max_rounds: int = 1000) -> DataFrame:
+           min_samples: int = 25) -> DataFrame:
     """Label every point: the points' key columns, x, y and ``label``.
 
     ``order`` are expressions over the point columns; clusters are numbered by
@@ -81,60 +132,11 @@ def dbscan(points: DataFrame, key_cols: list[str], order: list[Column], eps: flo
                       .withColumn("core", F.coalesce(F.col("core"), F.lit(False))))
     core = pts.filter("core").withColumn("cid", _cell_id(F.col("cx"), F.col("cy")))
 
-    # 2. links between core cells
-    boxes = core.groupBy("cid", "cx", "cy").agg(
-        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
-    a = boxes.select(*[F.col(c).alias(f"a_{c}") for c in boxes.columns])
-    b = boxes.select(*[F.col(c).alias(f"b_{c}") for c in boxes.columns])
-    cand = a.select("*", _neighbour_cells(F.col("a_cx"), F.col("a_cy")).alias("n"))
-    cand = cand.join(b, (F.col("n.ncx") == F.col("b_cx")) & (F.col("n.ncy") == F.col("b_cy")))
-    cand = cand.filter(F.col("a_cid") < F.col("b_cid"))
-    gx = F.greatest(F.col("b_x0") - F.col("a_x1"), F.col("a_x0") - F.col("b_x1"), F.lit(0.0))
-    gy = F.greatest(F.col("b_y0") - F.col("a_y1"), F.col("a_y0") - F.col("b_y1"), F.lit(0.0))
-    fx = F.greatest(F.col("b_x1") - F.col("a_x0"), F.col("a_x1") - F.col("b_x0"))
-    fy = F.greatest(F.col("b_y1") - F.col("a_y0"), F.col("a_y1") - F.col("b_y0"))
-    e2 = F.lit(float(eps) * float(eps))
-    cand = cand.withColumn("near2", gx * gx + gy * gy).withColumn("far2", fx * fx + fy * fy)
-    cand = cand.filter(F.col("near2") <= e2)
-    sure = cand.filter(F.col("far2") <= e2).select(F.col("a_cid").alias("src"), F.col("b_cid").alias("dst"))
-    open_pairs = cand.filter(F.col("far2") > e2).select(
-        "a_cid", "b_cid", "a_x0", "a_x1", "a_y0", "a_y1", "b_x0", "b_x1", "b_y0", "b_y1")
-
-    def near_box(prefix: str) -> Column:
-        ddx = F.greatest(F.col(f"{prefix}_x0") - F.col("x"), F.col("x") - F.col(f"{prefix}_x1"), F.lit(0.0))
-        ddy = F.greatest(F.col(f"{prefix}_y0") - F.col("y"), F.col("y") - F.col(f"{prefix}_y1"), F.lit(0.0))
-        return ddx * ddx + ddy * ddy <= e2
-
-    core_pts = core.select("cid", "x", "y")
-    a_side = (open_pairs.join(core_pts.withColumnRenamed("cid", "a_cid"), "a_cid")
-              .filter(near_box("b")).select("a_cid", "b_cid", F.col("x").alias("ox"), F.col("y").alias("oy")))
-    b_side = (open_pairs.select("a_cid", "b_cid", "a_x0", "a_x1", "a_y0", "a_y1")
-              .join(core_pts.withColumnRenamed("cid", "b_cid"), "b_cid").filter(near_box("a"))
-              .select("a_cid", "b_cid", "x", "y"))
-    checked = (a_side.join(b_side, ["a_cid", "b_cid"]).filter(_within(eps))
-               .select(F.col("a_cid").alias("src"), F.col("b_cid").alias("dst")).distinct())
-    edges = cut_lineage(sure.unionByName(checked))
-
-    # 3. connected components over core cells
-    comp = boxes.select("cid", F.col("cid").alias("comp"))
-    undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    comp = cut_lineage(comp)
-    for _ in range(max_rounds):
-        offers = (undirected.join(comp.withColumnRenamed("cid", "src"), "src")
-                  .groupBy("dst").agg(F.min("comp").alias("offer")))
-        nxt = (comp.join(offers.withColumnRenamed("dst", "cid"), "cid", "left")
-               .select("cid", F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("comp"),
-                       (F.col("offer") < F.col("comp")).alias("changed")))
-        nxt = cut_lineage(nxt)
-        changed = nxt.filter("changed").limit(1).count()
-        comp = nxt.select("cid", "comp")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    # 2. links between core cells, 3. their components
+    groups = components(linked_cells(core, side, eps)).toDF("cid", "comp")
 
     # 4. numbering and labels
-    core = core.join(comp, "cid")
+    core = core.join(groups, "cid", "left").withColumn("comp", F.coalesce("comp", "cid"))
     firsts = core.groupBy("comp").agg(F.min("ord").alias("first"))
     # One row per cluster: a global order over a table the size of the cluster count.
     firsts = firsts.withColumn("label", (F.row_number().over(Window.orderBy("first")) - 1).cast("int"))

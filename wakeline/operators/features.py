@@ -43,6 +43,16 @@ def dynamic_features(trips: DataFrame) -> DataFrame:
                      F.col("p.sog").alias("sog"), F.col("p.cog").alias("cog"))
 
 
+def step_values(features: tuple[str, ...], scaler: MinMax) -> Column:
+    """array<array<double>>: the scaled ``features`` of each grid point, of x, y, sog, cos_cog and sin_cog."""
+    def one(p: Column) -> Column:
+        x, y = laea_forward(p["lon"], p["lat"])
+        course = F.radians(p["cog"])
+        known = {"x": x, "y": y, "sog": p["sog"], "cos_cog": F.cos(course), "sin_cog": F.sin(course)}
+        return F.array(*[scaler.scale(known[f], i) for i, f in enumerate(features)])
+    return F.transform(F.arrays_zip(*[F.col(c).alias(c) for c in ("lon", "lat", "sog", "cog")]), one)
+
+
 def encode_course(df: DataFrame, to_radians: bool = True) -> DataFrame:
     """Replace cog by cos_cog, sin_cog (in that order)."""
     ang = F.radians("cog") if to_radians else F.col("cog")
@@ -115,6 +125,12 @@ def fit_vocabulary(trips: DataFrame) -> DataFrame:
     return vocab.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+def fit_codes(trips: DataFrame, column: str) -> DataFrame:
+    """(value, code): the distinct values of one column in their own order, from 0."""
+    values = trips.select(F.lit(column).alias("column"), F.col(column).alias("value")).distinct()
+    return values.select("value", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1).alias("code"))
+
+
 def encode_categories(trips: DataFrame, vocab: DataFrame) -> DataFrame:
     """Trip rows with origin_code and destination_code from the vocabulary."""
     out = trips

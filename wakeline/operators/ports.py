@@ -146,10 +146,13 @@ def centre_names(centres: DataFrame, gazetteer: DataFrame, bounds: DataFrame,
 
 
 def name_trip_ends(kept: DataFrame, names: DataFrame) -> DataFrame:
-    """Kept trips with start_loc_name and stop_loc_name (names is one row per centre)."""
-    start = names.filter(F.col("role") == "start").select(
-        F.col("label").alias("start_label"), F.col("name").alias("start_loc_name"))
-    stop = names.filter(F.col("role") == "stop").select(
-        F.col("label").alias("stop_label"), F.col("name").alias("stop_loc_name"))
-    return kept.join(start, "start_label").join(stop, "stop_label")
+    """Kept trips with start_loc_name and stop_loc_name (names is one row per centre).
 
+    Names are looked up for the trips' keys alone: a busy port's trips, with
+    all their points, are never brought together under its label.
+    """
+    keys = kept.select(*TRIP_KEY, "start_label", "stop_label")
+    for role in ("start", "stop"):
+        keys = keys.join(names.filter(F.col("role") == role).select(
+            F.col("label").alias(f"{role}_label"), F.col("name").alias(f"{role}_loc_name")), f"{role}_label")
+    return kept.join(keys.drop("start_label", "stop_label"), TRIP_KEY)

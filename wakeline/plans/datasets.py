@@ -16,6 +16,7 @@ from wakeline.session import cut_lineage, run_dir, table_path
 from wakeline.sources.library import FOLDER_KEY, Model, by_destination, load_model, read_model_params
 
 WINDOW = 10
+MOTION = ("x", "y", "sog", "cos_cog", "sin_cog")
 LIB_PAST = 11
 LIB_FUTURE = 50
 BACKTEST_MINUTES = 10
@@ -129,6 +130,34 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*KEY, "split", "x", "y", "x_cat", "x_cont")
 
 
+def motion_windows(trips: DataFrame, features: tuple[str, ...] = MOTION, categories: tuple[str, ...] = ("mmsi",),
+                   numbers: tuple[str, ...] = ("length",), past: int = WINDOW, future: int = 10) -> DataFrame:
+    """Windows of chosen step features, with codes and scaled numbers of their trip.
+
+    The fitted scalers and code tables are written as tables of their own.
+    """
+    spark = trips.sparkSession
+    steps = FE.fit_min_max(FE.encode_course(FE.dynamic_features(trips)), list(features))
+    scaler = FE.fit_min_max(trips.select(*[F.col(c).cast("double") for c in numbers]), list(numbers))
+    _save(steps.to_df(spark), "step_scaler")
+    _save(scaler.to_df(spark), "number_scaler")
+    coded = trips.withColumns({
+        "split": FE.split_column(),
+        "x_cont": F.array(*[scaler.scale(F.col(c).cast("double"), i) for i, c in enumerate(numbers)])})
+    for c in categories:
+        codes = spark.read.parquet(_save(FE.fit_codes(trips, c), f"codes_{c}"))
+        coded = coded.join(codes.toDF(c, f"_{c}"), c)
+    coded = coded.withColumn("x_cat", F.array(*[f"_{c}" for c in categories]))
+    return FE.supervised_windows(coded, FE.step_values(features, steps), past, future, keep=["split", "x_cat", "x_cont"])
+
+
+def prepare_motion_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten past and ten future steps of position, speed and course, coded by vessel; written by split."""
+    path = run_dir(spark, "motion_windows")
+    motion_windows(_trips(spark, data_dir)).write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select(*KEY, "split", "x", "y", "x_cat", "x_cont")
+
+
 def minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
     windows, _, _, _ = training_windows(_trips(spark, data_dir))
     return FE.minibatches(windows.select(*KEY, "split")).select(*KEY, "split", "batch_no", "batch_pos")
