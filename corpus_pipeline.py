@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm import bpe, jaccard, mixing, perplexity, quality_rules
 from wakeline.llm.queries import read, tokenizer, trusted_ids
-from wakeline.llm.tables import rows_not_in, store
+from wakeline.llm.tables import rows_not_in
+from wakeline.session import store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wakeline.llm import bpe, jaccard, language, mixing, neighbours, pages, perplexity, quality_rules, tables, unigram, url_lists
+from wakeline.llm import bpe, jaccard, language, mixing, neighbours, pages, perplexity, quality_rules, unigram, url_lists
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "the of river old stone house light and walks under green to water makes small bread in north wind".split()
@@ -78,12 +78,6 @@ def test_similar_groups_match_all_pairs(spark, docs, rule):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(x) for i, x in sets.items()}
 
 
-def test_components_of_a_long_chain(spark):
-    edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    found = tables.components(edges).collect()
-    assert len(found) == 200 and {r.component for r in found} == {1}
-
-
 def test_mix_meets_targets(docs):
     sizes, rates = mixing.plan_mix(docs)
     found = {r.source: r for r in rates.collect()}

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.tables import rows_in, store
+from wakeline.llm.tables import rows_in
 from wakeline.llm.text import IS_BLANK, byte_slices, sums_by_text, word_hashes
-from wakeline.session import cut_lineage
+from wakeline.session import cut_lineage, store
 
 ORDER = 3
 SYMBOL_BITS = 6

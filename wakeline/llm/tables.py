@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and graph components over them."""
+"""Reading tables of long texts, and joining them by id without a shuffle of most rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.session import run_dir, table_path
-
+from wakeline.session import table_path
 
 #: Greatest size of the batches in which texts go to Python, as rows and as bytes.
 BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2_000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
@@ -21,17 +20,6 @@ def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and read it back.
-
-    Later steps then start from files that every executor reaches, and the
-    optimizer knows their size.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: Size of the bitmap that drops rows before a join by id: 4 MB, whatever the data.
 FILTER_BITS = 1 << 25
 
@@ -67,28 +55,3 @@ def rows_not_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     ids = ids.toDF("_id")
     possible = possible_members(ids)(F.col(key))
     return rows.filter(~possible).union(rows.filter(possible).join(ids, F.col(key) == F.col("_id"), "left_anti"))
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Rows (node, component) for the nodes of ``edges`` (a, b).
-
-    The component is its smallest node. In every round each node points to its
-    smallest neighbour and the graph shrinks to the nodes pointed to, so long
-    chains take few rounds.
-    """
-    edges = store(edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-    both = edges.select(F.col("a").alias("node"), F.col("a").alias("next")).union(edges.select("b", "a"))
-    labels = store(both.groupBy("node").agg(F.min("next").alias("component")), "labels")
-    pointed = labels
-    while True:
-        ends = (edges.join(pointed.toDF("a", "a_to"), "a").join(pointed.toDF("b", "b_to"), "b")
-                .filter("a_to <> b_to").select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")))
-        edges = store(ends.distinct(), "edges")
-        if edges.isEmpty():
-            return labels
-        both = edges.select(F.col("a").alias("node"), F.col("a").alias("next")).union(edges.select("b", "a"))
-        pointed = both.groupBy("node").agg(F.min("next").alias("to"))
-        pointed = store(pointed, "labels")
-        labels = store(labels.join(pointed.toDF("component", "to"), "component", "left")
-                       .select("node", F.coalesce("to", "component").alias("component")), "labels")
-        pointed = pointed.withColumnRenamed("to", "component")
