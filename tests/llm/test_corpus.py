@@ -57,6 +57,21 @@ def test_quality_filters_drop_shouting_and_keep_prose(docs, trusted):
         assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_classifier_knows_word_order(spark):
+    rows = []
+    # Made-up words with the same first and last letters, and characters with similar bytes: letters alone don't tell the order.
+    for lang, blank, words in (("xx", " ", [f"na{w}an" for w in WORDS]), ("yy", "", [chr(0x5000 + i % 4 * 16 + i // 4 * 1024) for i in range(20)])):
+        lines = [random.Random(i).sample(words, 8) for i in range(6)]
+        for i in range(80):
+            text = [w for line in random.Random(i).choices(lines, k=40) for w in line]
+            if i >= 60:
+                random.Random(i).shuffle(text)
+            rows.append((i if lang == "xx" else 100 + i, blank.join(text), lang, "a", 1))
+    trusted = spark.range(40).union(spark.range(100, 140))
+    kept = perplexity.keep_fluent(spark.createDataFrame(rows, DOCS), trusted)
+    assert {r.doc_id for r in kept.collect()} == {*range(60), *range(100, 160)}
+
+
 @pytest.mark.parametrize("rule", [jaccard.Rule(), jaccard.Rule(3, 90)])
 def test_similar_groups_match_all_pairs(spark, docs, rule):
     edited = []

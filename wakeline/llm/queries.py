@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it stays."""
     fitted = perplexity.fit_classifier(read(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
-    return fitted.judge(fitted.scores).select("doc_id", "kept", "log_perplexity", "limit", "symbols", "lang")
+    return fitted.judge().select("doc_id", "kept", "log_perplexity", "limit", "symbols", "lang")
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:

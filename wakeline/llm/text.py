@@ -57,13 +57,19 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first byte of every word, and where the words of each text begin (and end)."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False,
+                also: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word, and where the words of each text begin (and end).
+
+    ``also`` marks bytes, none of them blank, that begin a word without a blank before them.
+    """
     blank = IS_BLANK[data]
     begins = ~blank
     begins[1:] &= blank[:-1]
     firsts = bounds[:-1][bounds[:-1] < bounds[1:]]
     begins[firsts] = ~blank[firsts]
+    if also is not None:
+        begins |= also
     at = np.flatnonzero(begins)
     if not len(at):
         return np.empty(0, np.uint64), at, np.zeros(len(bounds), np.int64)
