@@ -72,6 +72,18 @@ def test_classifier_knows_word_order(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(60), *range(100, 160)}
 
 
+@pytest.fixture(scope="module")
+def two_languages(spark):
+    other = [w[::-1] + "ou" for w in WORDS]  # a made-up language
+    rows = [(i, prose(i, 120), "en", "a", 1) for i in range(60)]
+    rows += [(100 + i, " ".join(random.Random(i).choices(other, k=120)), "xx", "a", 1) for i in range(60)]
+    return spark.createDataFrame(rows, DOCS)
+
+
+def test_classifier_keeps_a_language_without_trusted_text(spark, two_languages):
+    assert perplexity.keep_fluent(two_languages, spark.range(50)).count() == 120
+
+
 @pytest.mark.parametrize("rule", [jaccard.Rule(), jaccard.Rule(3, 90)])
 def test_similar_groups_match_all_pairs(spark, docs, rule):
     edited = []

@@ -7,7 +7,8 @@ lacks are spelled: a second model, small enough for every task to hold, predicts
 them symbol by symbol. Scripts without blanks count each character as a word.
 
 A document is rejected when its cost per symbol exceeds a high quantile of its
-language. That comes from trusted documents, scored by a model that lacks them.
+language. That comes from trusted documents, scored by a model that lacks them;
+a language without any has the quantile of all its documents.
 """
 
 from __future__ import annotations
@@ -284,8 +285,8 @@ class Classifier:
     def judge(self) -> DataFrame:
         """The scores with ``limit`` and ``kept``.
 
-        A language without trusted text has the limit over all of it. Texts
-        without a symbol are rejected; without any trusted text, all others stay.
+        Texts without a symbol are rejected. Documents without a language have
+        the limit over all trusted text; without any, they stay.
         """
         overall = self.limits.filter("lang IS NULL").first()
         fallback = float("inf") if overall is None or overall["limit"] is None else overall["limit"]
@@ -313,8 +314,9 @@ def fit_classifier(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_i
     scores = score(own, costs, words)
     high = F.percentile_approx("log_perplexity", F.lit(QUANTILE), F.lit(10_000)).alias("limit")
     tested = reduce(DataFrame.union, [score(known.filter(F.col("half") == x), costs, words, x) for x in HALVES])
-    limits = tested.filter("lang IS NOT NULL").groupBy("lang").agg(high).unionByName(
-        tested.agg(high).withColumn("lang", F.lit(None).cast("string")))
+    by_lang = tested.filter("lang IS NOT NULL").groupBy("lang").agg(high)
+    others = scores.filter("lang IS NOT NULL").groupBy("lang").agg(high).join(by_lang, "lang", "left_anti")
+    limits = by_lang.union(others).unionByName(tested.agg(high).withColumn("lang", F.lit(None).cast("string")))
     return Classifier(store(limits, "limits"), scores)  # a small file, so joins send it to the rows
 
 
