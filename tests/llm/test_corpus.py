@@ -84,6 +84,11 @@ def test_classifier_keeps_a_language_without_trusted_text(spark, two_languages):
     assert perplexity.keep_fluent(two_languages, spark.range(50)).count() == 120
 
 
+@pytest.mark.parametrize("few", [0, 3])
+def test_quality_rules_keep_a_language_with_few_trusted_texts(spark, two_languages, few):
+    assert quality_rules.keep_good(two_languages, spark.range(50).union(spark.range(100, 100 + few))).count() == 120
+
+
 @pytest.mark.parametrize("rule", [jaccard.Rule(), jaccard.Rule(3, 90)])
 def test_similar_groups_match_all_pairs(spark, docs, rule):
     edited = []

@@ -54,7 +54,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts, likelihood ratio and verdict of every document."""
-    judged = quality_rules.judge_documents(read(spark, data_dir, "documents").select("doc_id", "text"),
+    judged = quality_rules.judge_documents(read(spark, data_dir, "documents").select("doc_id", "text", "lang"),
                                            trusted_ids(spark, data_dir))
     return judged.select("doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
                          "quality.n_repeat_words", "quality.base_failed", "quality.kept", "quality.score")
