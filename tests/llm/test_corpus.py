@@ -181,6 +181,13 @@ def test_main_text_leaves_furniture_out(spark):
     assert found == {i: f"T & {i} One bold Two {i}" for i in range(8)} | {90: "", 91: ""}
 
 
+def test_main_text_of_repeated_captures(spark):
+    page = "<html><body><article><p>Story {0}</p><p>End {0}</p></article></body></html>"
+    rows = [(i, "https://a.example/x", page.format(i % 2)) for i in range(30)] + [(100 + i, "https://b.example/x", page.format(7)) for i in range(6)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in found} == {i: f"Story {i % 2} End {i % 2}" for i in range(30)} | {100 + i: "Story 7 End 7" for i in range(6)}
+
+
 def test_url_lists_hold_only_while_listed(spark):
     changes = spark.createDataFrame([("Bad.example", "2024-01-05", True), ("bad.example", "2024-02-01", False), ("ok.example/ads", "2024-01-01", True),
                                      (None, "2024-01-01", True)], "entry string, day string, listed boolean")

@@ -9,6 +9,7 @@ those that HTML itself marks as navigation, advert, form, script and the like.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ MARKS = frozenset("ad ads adbox advert adverts advertisement advertising alert b
                   "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
                   "overlay popup promo promoted promotion recommended related replies reply respond search share sharing sidebar "
                   "signup social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold a whole page or article: the style tree never rules them out.
+WHOLE = frozenset("html body main article".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a block of text.
@@ -122,28 +125,33 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     Importance is the larger of two entropies, each relative to its greatest
     value: of the ways in which the node's blocks are laid out, and of its text.
+    Pages of a host with the same blocks count once, however often they were captured.
     """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, nodes, layouts, texts = [], [], [], []
+            hosts, contents, nodes, layouts, texts = [], [], [], [], []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 inside: dict[str, list[tuple[str, str]]] = {}
+                content = hashlib.blake2b(digest_size=16)
                 for path, text in blocks(page or ""):
+                    content.update(f"{path}\n{text}\n".encode())
                     for node in branches(path):
                         inside.setdefault(node, []).append((path, text))
                 for node, found in inside.items():
                     hosts.append(host)
+                    contents.append(content.hexdigest())
                     nodes.append(node)
                     layouts.append(" ".join(p for p, _ in found))
                     texts.append(" ".join(t for _, t in found))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (hosts, nodes, layouts, texts)],
-                                             names=["host", "node", "layout", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (hosts, contents, nodes, layouts, texts)],
+                                             names=["host", "content", "node", "layout", "text"])
 
-    seen = pages.select("host", "html").mapInArrow(visit, "host string, node string, layout string, text string")
+    seen = pages.select("host", "html").mapInArrow(visit, "host string, content string, node string, layout string, text string")
+    seen = seen.select("host", F.xxhash64("content").alias("content"), "node", F.xxhash64("layout").alias("layout"), F.xxhash64("text").alias("text")).distinct()
     kinds = seen.select("host", "node", F.explode(F.array(
-        F.struct(F.lit("layout").alias("kind"), F.xxhash64("layout").alias("value")),
-        F.struct(F.lit("text").alias("kind"), F.xxhash64("text").alias("value")))).alias("x")).select("host", "node", "x.*")
+        F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("value")),
+        F.struct(F.lit("text").alias("kind"), F.col("text").alias("value")))).alias("x")).select("host", "node", "x.*")
     counts = kinds.groupBy("host", "node", "kind", "value").agg(F.count("*").alias("c"))
     total = F.sum("c")
     entropy = F.when(total > 1, 1 - F.sum(F.col("c") * F.log("c")) / (total * F.log(total))).otherwise(1.0)
@@ -158,7 +166,8 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
     text, give an empty text. Pages without a host share one tree.
     """
     own = pages.drop("main_text").select(F.struct("*").alias("_row"), host_of(F.col(url)).alias("host"), F.col(page).alias("html"))
-    unimportant = (style_tree(own).filter((F.col("importance") < MIN_IMPORTANCE) & (F.col("pages") >= MIN_PAGES))
+    tag = F.regexp_extract("node", r">([^>.]*)[^>]*$", 1)
+    unimportant = (style_tree(own).filter((F.col("importance") < MIN_IMPORTANCE) & (F.col("pages") >= MIN_PAGES) & ~tag.isin(*WHOLE))
                    .groupBy("host").agg(F.collect_set("node").alias("noise")))
     noise = store(unimportant, "style-tree").withColumnRenamed("host", "_host").withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
