@@ -188,6 +188,11 @@ def test_main_text_of_repeated_captures(spark):
     assert {r.page_id: r.main_text for r in found} == {i: f"Story {i % 2} End {i % 2}" for i in range(30)} | {100 + i: "Story 7 End 7" for i in range(6)}
 
 
+def test_main_text_of_marked_bodies_and_articles():
+    page = "<html><body class='has-sidebar'><article class='post comments-open'><p>Story<div class='sidebar'>Links</div></article></body></html>"
+    assert [text for _, text in pages.blocks(page)] == ["Story"]
+
+
 def test_url_lists_hold_only_while_listed(spark):
     changes = spark.createDataFrame([("Bad.example", "2024-01-05", True), ("bad.example", "2024-02-01", False), ("ok.example/ads", "2024-01-01", True),
                                      (None, "2024-01-01", True)], "entry string, day string, listed boolean")

@@ -35,7 +35,7 @@ MARKS = frozenset("ad ads adbox advert adverts advertisement advertising alert b
                   "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
                   "overlay popup promo promoted promotion recommended related replies reply respond search share sharing sidebar "
                   "signup social sponsor sponsored subscribe toolbar widget".split())
-#: Elements that hold a whole page or article: the style tree never rules them out.
+#: Elements that hold a whole page or article: neither their names nor the style tree rule them out.
 WHOLE = frozenset("html body main article".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,7 +56,7 @@ def signature(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in the style tree, and whether its own markup rules it out."""
     names = " ".join(a or b or c for _, a, b, c in _NAMING.findall(attributes)) if attributes else ""
     words = [w.lower() for w in _WORD.findall(names)]
-    return ".".join([tag, *words]), tag in DROPPED or not MARKS.isdisjoint(words)
+    return ".".join([tag, *words]), tag in DROPPED or (tag not in WHOLE and not MARKS.isdisjoint(words))
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
