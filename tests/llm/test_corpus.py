@@ -172,6 +172,14 @@ def test_neighbours_recall_and_unusable_vectors(spark):
     assert len(found) == 150 and hits >= 135
 
 
+def test_neighbours_are_complete_among_small_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 8)
+    monkeypatch.setattr(neighbours, "calibrate", lambda tree, indexed, k: 1)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(size=(200, 4)))]
+    found = neighbours.search(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") < 20)
+    assert found.count() == 200
+
+
 def test_main_text_leaves_furniture_out(spark):
     page = ("<html><head><title>t</title><script>x='</p>'</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>ok?</div>"
             "<div class=box>Same on every page</div><article><h1>T &amp; {0}</h1><p>One  <b>bo</b>ld<p>Two {0}</article>"

@@ -79,13 +79,14 @@ class Tree:
                 open_ += [(child, at[nearest == k]) for k, child in enumerate(node.children)]
         return leaves
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        queue, found, order = [(0.0, 0, self.root)], [], 0
-        while queue and len(found) < most:
+    def visit(self, query: np.ndarray, leaves: int, rows: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, best bin first, and more until they hold ``least`` of the indexed ``rows``."""
+        queue, found, order, held = [(0.0, 0, self.root)], [], 0, 0
+        while queue and (len(found) < leaves or held < least):
             _, _, node = heapq.heappop(queue)
             if not node.children:
                 found.append(node.leaf)
+                held += 0 if rows is None else int(rows[node.leaf])
             for child in node.children:
                 order += 1
                 heapq.heappush(queue, (float(((query - child.centre) ** 2).sum()), order, child))
@@ -170,10 +171,13 @@ def search(vectors: DataFrame, is_query, k: int = 10, vec_id: str = "vec_id", ve
 
     indexed = store(rows.mapInPandas(index, "vec_id long, vector array<double>, leaf long"), "index")
     most = calibrate(tree, indexed, k)
+    sizes = indexed.groupBy("leaf").count().toPandas()  # a row per leaf
+    held_rows = np.zeros(tree.leaves, np.int64)
+    held_rows[sizes["leaf"]] = sizes["count"]
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(leaf=[tree.visit(v, most) for v in batch["vector"]])
+            yield batch.assign(leaf=[tree.visit(v, most, held_rows, k + 1) for v in batch["vector"]])
 
     blocks = F.broadcast(indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))  # a row per leaf
     held = indexed.join(blocks, "leaf").withColumn("block", F.pmod(F.hash("vec_id"), F.col("blocks"))).drop("blocks")
