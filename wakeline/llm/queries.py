@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import bpe, jaccard, language, mixing, neighbours, pages, perplexity, quality_rules, unigram
+from wakeline.llm import bpe, jaccard, language, merkle, mixing, neighbours, pages, perplexity, quality_rules, unigram
 from wakeline.llm.tables import read_texts as read
 
 
@@ -80,3 +80,18 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     found = pages.main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest tree over all documents, and whether each one's proof still leads to the root.
+
+    One document in seven is presented with a wrong length, which its proof has to reveal.
+    """
+    docs = read(spark, data_dir, "documents")
+    own = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, merkle.row_digest(*own[:3], own[3] + 1, own[4]))
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*own).alias("leaf"), altered.alias("altered"))
+    found = merkle.manifest(leaves, "leaf", "lang", "doc_id")
+    found = found.withColumn("folded_root", merkle.fold(F.coalesce("altered", "leaf"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
