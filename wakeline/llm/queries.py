@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import bpe, jaccard, language, merkle, mixing, neighbours, pages, perplexity, quality_rules, unigram
+from wakeline.llm import (bpe, hard_negatives, jaccard, language, merkle, mixing, near_vectors, neighbours, pages, perplexity, quality_rules,
+                          unigram)
 from wakeline.llm.tables import read_texts as read
 
 
@@ -95,3 +96,19 @@ def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     found = found.withColumn("folded_root", merkle.fold(F.coalesce("altered", "leaf"), F.col("path")))
     return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is at least 0.93, one row per vector."""
+    return near_vectors.link(read(spark, data_dir, "embeddings"), 0.93, vector="embedding")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of other labels that every hundredth vector takes for almost as near as its own.
+
+    One row in seven gets the next label, as wrongly labelled rows make the hardest negatives.
+    """
+    rows = read(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x).cast("double"))
+    return hard_negatives.mine(rows.select("vec_id", label.alias("label"), scaled.alias("vector")), F.col("vec_id") % 100 == 0)
