@@ -163,12 +163,16 @@ def minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.minibatches(windows.select(*KEY, "split")).select(*KEY, "split", "batch_no", "batch_pos")
 
 
+def library_entries(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """11 past and 50 next minutes for every position of every named trip."""
+    keep = keep or []
+    w = FE.supervised_windows(trips, FE.projected_path(trips), LIB_PAST, LIB_FUTURE, keep=["stop_loc_name", *keep])
+    return w.select(*KEY, F.col("stop_loc_name").alias("destination"), F.col("x").alias("src"), F.col("y").alias("trg"), *keep)
+
+
 def build_route_library(spark: SparkSession, data_dir: str) -> DataFrame:
-    """11 past and 50 next minutes for every position of every trip, by destination."""
-    trips = _trips(spark, data_dir)
-    w = FE.supervised_windows(trips, FE.projected_path(trips), LIB_PAST, LIB_FUTURE, keep=["stop_loc_name"])
-    lib = w.select(*KEY, F.col("stop_loc_name").alias("destination"), F.col("x").alias("src"),
-                   F.col("y").alias("trg"))
+    """The library entries of every named trip, stored by destination."""
+    lib = library_entries(_trips(spark, data_dir))
     path = run_dir(spark, "built_route_library")
     by_destination(lib).write.partitionBy(FOLDER_KEY).parquet(path)
     return spark.read.parquet(path).select(*KEY, "destination", "src", "trg")

@@ -44,14 +44,14 @@ class TripStages:
     """The trip job's intermediate tables, each computed once per run.
 
     Trips are checkpointed because clustering reads them several times; the
-    labelled endpoints are checkpointed by the clustering itself.
+    labelled endpoints are checkpointed by the clustering itself. Trips that exist
+    already can be given instead of reports.
     """
 
-    def __init__(self, reports: DataFrame, gazetteer: DataFrame, eps: float = P.EPS_M,
-                 min_samples: int = P.MIN_SAMPLES, min_length: int = P.MIN_LENGTH_M):
-        self.reports = reports
+    def __init__(self, reports: DataFrame | None, gazetteer: DataFrame, eps: float = P.EPS_M,
+                 min_samples: int = P.MIN_SAMPLES, min_length: int = P.MIN_LENGTH_M, trips: DataFrame | None = None):
         self.gazetteer = gazetteer
-        self.trips = cut_lineage(T.trips_from_reports(reports))
+        self.trips = cut_lineage(T.trips_from_reports(reports) if trips is None else trips)
         self.endpoints = P.trip_endpoints(self.trips)
         self.labels = P.cluster_endpoints(self.endpoints, eps, min_samples)
         self.labelled = P.label_trips(self.trips, self.labels)

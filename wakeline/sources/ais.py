@@ -61,13 +61,20 @@ def _check_columns(found: T.StructType, declared: T.StructType, required) -> Non
             raise ValueError(f"column {field.name} is {t.simpleString()}, expected a timestamp")
 
 
-def _read_declared(spark: SparkSession, path: str, schema: T.StructType, required) -> DataFrame:
-    # The footer read is metadata only; it lets a missing column fail loudly
-    # instead of coming back as nulls under the declared schema.
-    # Columns that the input lacks stay out: as nulls they would make every row incomplete.
-    found = spark.read.parquet(path).schema
+def present_columns(spark: SparkSession, path: str, schema: T.StructType, required, **options) -> T.StructType:
+    """The part of ``schema`` that the Parquet files under ``path`` have.
+
+    The footer read is metadata only; it lets a missing column fail loudly
+    instead of coming back as nulls under the declared schema. Columns that the
+    input lacks stay out: as nulls they would make every row incomplete.
+    """
+    found = spark.read.options(**options).parquet(path).schema
     _check_columns(found, schema, required)
-    return spark.read.schema(T.StructType([f for f in schema.fields if f.name in found.names])).parquet(path)
+    return T.StructType([f for f in schema.fields if f.name in found.names])
+
+
+def _read_declared(spark: SparkSession, path: str, schema: T.StructType, required) -> DataFrame:
+    return spark.read.schema(present_columns(spark, path, schema, required)).parquet(path)
 
 
 def read_ais_reports(spark: SparkSession, path: str, rename: bool = True, required=AIS_REQUIRED) -> DataFrame:
