@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import laea_inverse, track_from_3035, track_to_3035
 from wakeline.operators import analogue as A
+from wakeline.operators import track_search
+from wakeline.operators.features import dense_index, split_column
 from wakeline.operators.neural import flat_to_points
+from wakeline.plans.datasets import KEY, library_entries, named_trip_rows
 from wakeline.session import cut_lineage, run_dir, table_path
 from wakeline.sources import requests as R
 from wakeline.sources.library import read_route_library as read_library
@@ -124,3 +127,25 @@ def predict_route_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "route_responses")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def backtest(trips: DataFrame) -> DataFrame:
+    """Forecasts of the test trips from the entries of the train trips, beside what happened.
+
+    One row per library entry of a test trip. Without train entries there is none.
+    """
+    entries = library_entries(trips.withColumn("split", split_column()), keep=["split"])
+    entries = cut_lineage(dense_index(entries, KEY, "lib_id"))
+    tests, library = (entries.filter(F.col("split") == split) for split in ("test", "train"))
+    requests = tests.withColumnRenamed("lib_id", "request_id")
+    near, _ = track_search.nearest(requests.select("request_id", "destination", F.flatten("src").alias("q")),
+                                   library.select("lib_id", "destination", F.flatten("src").alias("s")))
+    forecasts = A.analogue_forecasts(A.neighbour_rows(near, library)).select("request_id", flat_to_points(F.col("forecast")).alias("path"))
+    last = F.lit(A.HORIZON_POINTS)
+    return requests.join(forecasts, "request_id").select(
+        *KEY, "destination", A.horizon_slice(F.col("path"), last).alias("prediction"), A.horizon_slice(F.col("trg"), last).alias("actual"))
+
+
+def knn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the analogue forecast does on voyages that the library doesn't know."""
+    return backtest(named_trip_rows(spark, data_dir))

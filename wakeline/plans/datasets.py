@@ -23,7 +23,7 @@ BACKTEST_MINUTES = 10
 KEY = ["imo", "start_time", "start_step"]
 
 
-def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(named_trips(spark, data_dir))
 
 
@@ -45,15 +45,15 @@ def _trip_model_rows(trips: DataFrame, model: Model, with_length: bool) -> DataF
 # ---------------------------------------------------------------- features
 
 def dynamic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.dynamic_features(_trips(spark, data_dir))
+    return FE.dynamic_features(named_trip_rows(spark, data_dir))
 
 
 def encode_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.encode_course(FE.dynamic_features(_trips(spark, data_dir)))
+    return FE.encode_course(FE.dynamic_features(named_trip_rows(spark, data_dir)))
 
 
 def scale_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _trips(spark, data_dir)
+    trips = named_trip_rows(spark, data_dir)
     steps = FE.dynamic_features(trips)
     scaler = FE.fit_min_max(steps, ["x", "y"])
     _save(scaler.to_df(spark), "position_scaler")
@@ -61,33 +61,33 @@ def scale_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _trips(spark, data_dir)
+    trips = named_trip_rows(spark, data_dir)
     scaler = FE.fit_length_scaler(trips)
     _save(scaler.to_df(spark), "length_scaler")
     return FE.scale_continuous(trips, scaler)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _trips(spark, data_dir)
+    trips = named_trip_rows(spark, data_dir)
     vocab = spark.read.parquet(_save(FE.fit_vocabulary(trips), "vocabulary"))
     return FE.encode_categories(trips, vocab).select("imo", "start_time", "origin_code", "destination_code")
 
 
 def embedding_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.embedding_sizes(FE.fit_vocabulary(_trips(spark, data_dir)))
+    return FE.embedding_sizes(FE.fit_vocabulary(named_trip_rows(spark, data_dir)))
 
 
 def split_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.split_trips(_trips(spark, data_dir))
+    return FE.split_trips(named_trip_rows(spark, data_dir))
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _trips(spark, data_dir)
+    trips = named_trip_rows(spark, data_dir)
     return FE.sliding_windows(trips, FE.projected_path(trips), WINDOW)
 
 
 def supervised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _trips(spark, data_dir)
+    trips = named_trip_rows(spark, data_dir)
     return FE.supervised_windows(trips, FE.projected_path(trips), WINDOW, 1)
 
 
@@ -100,7 +100,7 @@ def _static(trips: DataFrame) -> tuple[DataFrame, FE.MinMax, DataFrame]:
 
 
 def attach_static(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = _trips(spark, data_dir)
+    trips = named_trip_rows(spark, data_dir)
     coded, _, _ = _static(trips)
     keep = ["origin_code", "destination_code", "s_length"]
     return FE.supervised_windows(coded, FE.projected_path(coded), WINDOW, 1, keep=keep).select(
@@ -121,7 +121,7 @@ def training_windows(trips: DataFrame) -> tuple[DataFrame, FE.MinMax, FE.MinMax,
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled, coded, split windows; scalers, vocabulary and windows written as tables."""
-    windows, pos, length, vocab = training_windows(_trips(spark, data_dir))
+    windows, pos, length, vocab = training_windows(named_trip_rows(spark, data_dir))
     _save(pos.to_df(spark), "position_scaler")
     _save(length.to_df(spark), "length_scaler")
     _save(vocab, "vocabulary")
@@ -154,12 +154,12 @@ def motion_windows(trips: DataFrame, features: tuple[str, ...] = MOTION, categor
 def prepare_motion_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten past and ten future steps of position, speed and course, coded by vessel; written by split."""
     path = run_dir(spark, "motion_windows")
-    motion_windows(_trips(spark, data_dir)).write.partitionBy("split").parquet(path)
+    motion_windows(named_trip_rows(spark, data_dir)).write.partitionBy("split").parquet(path)
     return spark.read.parquet(path).select(*KEY, "split", "x", "y", "x_cat", "x_cont")
 
 
 def minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows, _, _, _ = training_windows(_trips(spark, data_dir))
+    windows, _, _, _ = training_windows(named_trip_rows(spark, data_dir))
     return FE.minibatches(windows.select(*KEY, "split")).select(*KEY, "split", "batch_no", "batch_pos")
 
 
@@ -172,7 +172,7 @@ def library_entries(trips: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def build_route_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library entries of every named trip, stored by destination."""
-    lib = library_entries(_trips(spark, data_dir))
+    lib = library_entries(named_trip_rows(spark, data_dir))
     path = run_dir(spark, "built_route_library")
     by_destination(lib).write.partitionBy(FOLDER_KEY).parquet(path)
     return spark.read.parquet(path).select(*KEY, "destination", "src", "trg")
@@ -202,12 +202,12 @@ def window_errors(trips: DataFrame, model: Model) -> DataFrame:
 
 
 def evaluate_reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    errs = window_errors(_trips(spark, data_dir), _model(spark, data_dir, N.AUTOENCODER))
+    errs = window_errors(named_trip_rows(spark, data_dir), _model(spark, data_dir, N.AUTOENCODER))
     return errs.groupBy("split").agg(F.count("*").alias("n_windows"), F.avg("error").alias("mse"))
 
 
 def _val_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    errs = window_errors(_trips(spark, data_dir), _model(spark, data_dir, N.AUTOENCODER))
+    errs = window_errors(named_trip_rows(spark, data_dir), _model(spark, data_dir, N.AUTOENCODER))
     return errs.filter(F.col("split") == "val")
 
 
@@ -253,7 +253,7 @@ def approx_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _model(spark, data_dir, N.FORECASTER)
-    w = cut_lineage(_windows_scored_for(_trips(spark, data_dir), model, True, 1))
+    w = cut_lineage(_windows_scored_for(named_trip_rows(spark, data_dir), model, True, 1))
     pred = N.forecast(w, model, KEY, 1, window_col="x")
     joined = pred.join(w.select(*KEY, "split", F.col("y")[0].alias("target")), KEY)
     err = ((F.col("next")[0] - F.col("target")[0]) ** 2 + (F.col("next")[1] - F.col("target")[1]) ** 2) / 2.0
@@ -263,7 +263,7 @@ def evaluate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def nn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error in metres by minutes ahead of 10-minute rollouts on test trips."""
     model = _model(spark, data_dir, N.FORECASTER)
-    trips = _trips(spark, data_dir).filter(FE.split_column() == "test")
+    trips = named_trip_rows(spark, data_dir).filter(FE.split_column() == "test")
     w = cut_lineage(_windows_scored_for(trips, model, True, BACKTEST_MINUTES))
     pred = N.forecast(w, model, KEY, BACKTEST_MINUTES, window_col="x")
     metres = N.unscale_points(F.col("pred"), model)
