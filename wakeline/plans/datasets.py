@@ -6,7 +6,7 @@ written once per run and read back, and cut windows from each trip's own row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import features as FE
@@ -130,9 +130,9 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*KEY, "split", "x", "y", "x_cat", "x_cont")
 
 
-def motion_windows(trips: DataFrame, features: tuple[str, ...] = MOTION, categories: tuple[str, ...] = ("mmsi",),
-                   numbers: tuple[str, ...] = ("length",), past: int = WINDOW, future: int = 10) -> DataFrame:
-    """Windows of chosen step features, with codes and scaled numbers of their trip.
+def scaled_motion(trips: DataFrame, features: tuple[str, ...] = MOTION, categories: tuple[str, ...] = ("mmsi",),
+                  numbers: tuple[str, ...] = ("length",), past: int = WINDOW, future: int = 10) -> tuple[DataFrame, FE.MinMax]:
+    """Windows of chosen step features, with codes and scaled numbers of their trip, and the features' scaler.
 
     The fitted scalers and code tables are written as tables of their own.
     """
@@ -148,7 +148,12 @@ def motion_windows(trips: DataFrame, features: tuple[str, ...] = MOTION, categor
         codes = spark.read.parquet(_save(FE.fit_codes(trips, c), f"codes_{c}"))
         coded = coded.join(codes.toDF(c, f"_{c}"), c)
     coded = coded.withColumn("x_cat", F.array(*[f"_{c}" for c in categories]))
-    return FE.supervised_windows(coded, FE.step_values(features, steps), past, future, keep=["split", "x_cat", "x_cont"])
+    return FE.supervised_windows(coded, FE.step_values(features, steps), past, future, keep=["split", "x_cat", "x_cont"]), steps
+
+
+def motion_windows(trips: DataFrame, **chosen) -> DataFrame:
+    """The windows of :func:`scaled_motion` alone."""
+    return scaled_motion(trips, **chosen)[0]
 
 
 def prepare_motion_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +185,7 @@ def build_route_library(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fixed-network evaluation
 
-def _model(spark: SparkSession, data_dir: str, name: str) -> Model:
+def load_fixed_model(spark: SparkSession, data_dir: str, name: str) -> Model:
     return load_model(read_model_params(spark, table_path(data_dir, "model_params")), name)
 
 
@@ -202,12 +207,12 @@ def window_errors(trips: DataFrame, model: Model) -> DataFrame:
 
 
 def evaluate_reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    errs = window_errors(named_trip_rows(spark, data_dir), _model(spark, data_dir, N.AUTOENCODER))
+    errs = window_errors(named_trip_rows(spark, data_dir), load_fixed_model(spark, data_dir, N.AUTOENCODER))
     return errs.groupBy("split").agg(F.count("*").alias("n_windows"), F.avg("error").alias("mse"))
 
 
 def _val_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    errs = window_errors(named_trip_rows(spark, data_dir), _model(spark, data_dir, N.AUTOENCODER))
+    errs = window_errors(named_trip_rows(spark, data_dir), load_fixed_model(spark, data_dir, N.AUTOENCODER))
     return errs.filter(F.col("split") == "val")
 
 
@@ -216,32 +221,41 @@ def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return kth_smallest(cut_lineage(_val_errors(spark, data_dir)), 995, 1000)
 
 
-def kth_smallest(errs: DataFrame, num: int, den: int) -> DataFrame:
-    """The k-th smallest error, k = ceil(n num / den), by counting instead of one global sort.
+#: Few enough rows to sort at once.
+SORT_ROWS = 10_000
+#: Accuracy of the quantiles between which a rank is sought: they miss it by no more than 1/QUANTILES of the rows.
+QUANTILES = 10_000
 
-    k is computed in integers, so it is exact for every n.
 
-    Errors are bucketed into a fixed number of value ranges; cumulative bucket
-    counts (a table the size of the bucket count) locate the bucket holding
-    rank k, and only that bucket's rows are ranked.
+def kth_smallest(errs: DataFrame, num: int, den: int) -> DataFrame:
+    """Row (n, threshold): the k-th smallest error, k = ceil(n num / den), without sorting all.
+
+    k is computed in integers, so it is exact for every n. Approximate quantiles
+    on both sides of rank k leave a small share of the rows; counting tells how
+    many lie below. This repeats until few rows are left to sort, so neither
+    extreme values nor ties bring many rows into one task. No errors give no row.
     """
-    stats = errs.agg(F.count("*").alias("n"), F.min("error").alias("lo"), F.max("error").alias("hi"))
-    buckets = 1024
-    width = F.greatest((F.col("hi") - F.col("lo")) / F.lit(float(buckets)), F.lit(1e-300))
-    b = F.least(F.floor((F.col("error") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-    tagged = errs.crossJoin(F.broadcast(stats)).withColumn("_b", b)
-    counts = tagged.groupBy("_b").agg(F.count("*").alias("_c"))
-    cum = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_cum", F.sum("_c").over(cum)).withColumn("_before", F.col("_cum") - F.col("_c"))
-    k = F.expr(f"(n * {int(num)} + {int(den) - 1}) div {int(den)}")
-    target = counts.crossJoin(F.broadcast(stats.select("n"))).filter(
-        (F.col("_before") < k) & (F.col("_cum") >= k)).select("_b", "_before", k.alias("_k"))
-    inside = tagged.join(F.broadcast(target), "_b")
-    w = Window.partitionBy("_b").orderBy("error")
-    inside = inside.withColumn("_r", F.row_number().over(w) + F.col("_before"))
-    pick = inside.filter(F.col("_r") == F.col("_k")).select(F.col("n").cast("bigint").alias("n"),
-                                                            F.col("error").alias("threshold"))
-    return pick.filter(F.col("n") > 0)
+    errs = errs.select(F.col("error").cast("double").alias("error")).filter("error IS NOT NULL")
+    n = errs.count()
+    rank, left, value = -(-n * num // den), n, None
+    while left > SORT_ROWS and value is None:
+        share = [min(max(rank / left + side * 2 / QUANTILES, 0.0), 1.0) for side in (-1, 1)]
+        low, high = errs.agg(F.percentile_approx("error", share, QUANTILES).alias("q")).first()["q"]
+        at = F.col("error")
+        below, to_low, to_high, all_high = errs.agg(*[F.count_if(c) for c in (at < low, at <= low, at < high, at <= high)]).first()
+        if below < rank <= to_low:
+            value = low
+        elif to_high < rank <= all_high:
+            value = high
+        elif rank <= below:
+            errs, left = errs.filter(at < low), below
+        elif rank > all_high:
+            errs, left, rank = errs.filter(at > high), left - all_high, rank - all_high
+        else:
+            errs, left, rank = errs.filter((at > low) & (at < high)), to_high - to_low, rank - to_low
+    if n and value is None:
+        value = errs.orderBy("error").limit(rank).agg(F.max("error")).first()[0]
+    return errs.sparkSession.createDataFrame([(n, value)] if n else [], "n long, threshold double")
 
 
 def approx_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +266,7 @@ def approx_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _model(spark, data_dir, N.FORECASTER)
+    model = load_fixed_model(spark, data_dir, N.FORECASTER)
     w = cut_lineage(_windows_scored_for(named_trip_rows(spark, data_dir), model, True, 1))
     pred = N.forecast(w, model, KEY, 1, window_col="x")
     joined = pred.join(w.select(*KEY, "split", F.col("y")[0].alias("target")), KEY)
@@ -262,7 +276,7 @@ def evaluate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error in metres by minutes ahead of 10-minute rollouts on test trips."""
-    model = _model(spark, data_dir, N.FORECASTER)
+    model = load_fixed_model(spark, data_dir, N.FORECASTER)
     trips = named_trip_rows(spark, data_dir).filter(FE.split_column() == "test")
     w = cut_lineage(_windows_scored_for(trips, model, True, BACKTEST_MINUTES))
     pred = N.forecast(w, model, KEY, BACKTEST_MINUTES, window_col="x")
