@@ -8,14 +8,16 @@ whole input so a user can audit or reuse it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import laea_forward
 from wakeline.functions.wkt import trip_wkt, wkb_linestring, wkb_point
 from wakeline.operators import ports as P
 from wakeline.operators import tracks as T
-from wakeline.session import cut_lineage, read_latest, run_dir, table_path, write_version
+from wakeline.session import cut_lineage, lasting_dir, run_dir, table_path, write_version
 from wakeline.sources.ais import AIS_REQUIRED, AIS_SCHEMA, RENAMES, read_ais_csv
 from wakeline.sources.ais import read_ais_reports as read_reports
 from wakeline.sources.ais import read_gazetteer
@@ -45,10 +47,10 @@ class TripStages:
 
     Trips are checkpointed because clustering reads them several times; the
     labelled endpoints are checkpointed by the clustering itself. Trips that exist
-    already can be given instead of reports.
+    already can be given instead of reports. Without a gazetteer, trips get no names.
     """
 
-    def __init__(self, reports: DataFrame | None, gazetteer: DataFrame, eps: float = P.EPS_M,
+    def __init__(self, reports: DataFrame | None, gazetteer: DataFrame | None, eps: float = P.EPS_M,
                  min_samples: int = P.MIN_SAMPLES, min_length: int = P.MIN_LENGTH_M, trips: DataFrame | None = None):
         self.gazetteer = gazetteer
         self.trips = cut_lineage(T.trips_from_reports(reports) if trips is None else trips)
@@ -58,8 +60,9 @@ class TripStages:
         self.kept = filter_kept = P.filter_vessel_length(self.labelled, min_length)
         self.centres = P.cluster_centres(filter_kept)
         self.bounds = P.coverage_bounds(filter_kept)
-        self.names = P.centre_names(self.centres, gazetteer, self.bounds)
-        self.named = P.name_trip_ends(filter_kept, self.names)
+        if gazetteer is not None:
+            self.names = P.centre_names(self.centres, gazetteer, self.bounds)
+            self.named = P.name_trip_ends(filter_kept, self.names)
 
     def trip_table(self) -> DataFrame:
         start_loc, stop_loc, loc = trip_wkt(F.col("start_lon"), F.col("start_lat"), F.col("stop_lon"),
@@ -69,16 +72,29 @@ class TripStages:
                                  "stop_loc_name")
 
 
-def trip_stages(spark: SparkSession, data_dir: str) -> TripStages:
-    gaz = read_gazetteer(spark, table_path(data_dir, "ports"))
+def trip_stages(spark: SparkSession, data_dir: str, names: bool = True) -> TripStages:
+    gaz = read_gazetteer(spark, table_path(data_dir, "ports")) if names else None
     return TripStages(_reports(spark, data_dir), gaz)
 
 
+def _content(df: DataFrame) -> list[Column]:
+    """Number of rows and sum of their hashes: equal for equal tables in any order."""
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")), F.lit(0)).alias("hashes")]
+
+
+def check_written(back: DataFrame, written: dict) -> None:
+    """Fail unless a table reads back as it was written, given what its rows were counted and hashed to."""
+    found = back.agg(*_content(back)).first().asDict()
+    if found != written:
+        raise OSError(f"the table reads back as {found} instead of {written}")
+
+
 def write_trip_table(trips: DataFrame, path: str) -> DataFrame:
-    """Write the named trip table (with WKB geometry) as Parquet and read it back.
+    """Write the named trip table (with WKB geometry) as Parquet, read it back and compare.
 
     Each run adds a complete new version under ``path``; readers take the
-    newest, so a rerun replaces the output without deleting anything.
+    newest, so a rerun replaces the output without deleting anything. What is
+    written is counted and hashed on the way.
     """
     out = trips.select(
         "*",
@@ -86,8 +102,10 @@ def write_trip_table(trips: DataFrame, path: str) -> DataFrame:
         wkb_point(F.col("stop_lon"), F.col("stop_lat")).alias("stop_geom"),
         wkb_linestring(F.col("lon"), F.col("lat")).alias("line_geom"),
     )
-    write_version(out, path)
-    return read_latest(trips.sparkSession, path)
+    written = Observation("written")
+    back = trips.sparkSession.read.parquet(write_version(out.observe(written, *_content(out)), path))
+    check_written(back, written.get)
+    return back
 
 
 def named_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,23 +204,23 @@ def cluster_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = trip_stages(spark, data_dir)
+    s = trip_stages(spark, data_dir, names=False)
     return s.labelled.select("imo", "start_time", "length", "start_label", "stop_label",
                              "start_lon", "start_lat", "stop_lon", "stop_lat")
 
 
 def filter_vessel_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = trip_stages(spark, data_dir)
+    s = trip_stages(spark, data_dir, names=False)
     return s.kept.select("imo", "start_time", "length", "start_label", "stop_label",
                          "start_lon", "start_lat", "stop_lon", "stop_lat")
 
 
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_stages(spark, data_dir).centres
+    return trip_stages(spark, data_dir, names=False).centres
 
 
 def coverage_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_stages(spark, data_dir).bounds
+    return trip_stages(spark, data_dir, names=False).bounds
 
 
 def read_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,8 +245,12 @@ def name_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: reports and gazetteer to the written named-trip table."""
-    return named_trips(spark, data_dir).select(*NAMED_TRIP_COLUMNS)
+    """The whole job: reports and gazetteer to the written named-trip table.
+
+    Runs over the same folder share one output table, and readers see that of the last.
+    """
+    path = lasting_dir(spark, f"trips-{hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]}")
+    return write_trip_table(trip_stages(spark, data_dir).trip_table(), path).select(*NAMED_TRIP_COLUMNS)
 
 
 def trips_from_csv_folder(spark: SparkSession, folder: str, gazetteer: DataFrame) -> DataFrame:
@@ -269,7 +291,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     deduped = cut_lineage(T.dedupe_fixes(moving))
     seg = cut_lineage(T.segment_tracks(deduped))
     kept = T.drop_short_segments(seg)
-    stages = TripStages(reports, read_gazetteer(spark, table_path(data_dir, "ports")))
+    stages = TripStages(reports, None)
 
     def n(df: DataFrame) -> DataFrame:
         return df.agg(F.count("*").alias("c"))

@@ -37,6 +37,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/wakeline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder of an output that every run of a job replaces, the same in all sessions with the same settings."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/wakeline-tables/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: survives executor loss, unlike local checkpoints."""
     shared_dir(df.sparkSession)
