@@ -31,6 +31,10 @@ MEMORY_BYTES = 16 << 20
 #: How byte-level BPE splits text before merging (a public, fixed pattern).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Blanks in a row, in characters, that are long.
+LONG = 50_000
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
+
 
 def byte_letters() -> dict[str, int]:
     """The printable stand-in for each byte in vocabulary files of this kind."""
@@ -54,7 +58,17 @@ class Codec:
         self.held = 0
 
     def encode_whole(self, text: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all")
+        """Ids of a text. Very long runs of blanks, which the pattern can't match, are encoded apart.
+
+        All of a run but its last blank is one piece; the last may belong to the word after it.
+        """
+        whole, parts, start = text.decode(), [], 0
+        for run in LONG_BLANKS.finditer(whole) if len(text) > LONG else ():
+            end = run.end() - (run.end() < len(whole))
+            parts.append(self.encoding.encode_to_numpy(whole[start:run.start()], allowed_special="all"))
+            parts.append(np.array(self.encoding._encode_single_piece(whole[run.start():end]), np.uint32))
+            start = end
+        return np.concatenate([*parts, self.encoding.encode_to_numpy(whole[start:], allowed_special="all")])
 
     def encode_chunk(self, chunk: bytes) -> np.ndarray:
         ids = self.chunks.get(chunk)

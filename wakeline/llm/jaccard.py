@@ -62,12 +62,12 @@ class Rule:
     def bands(self, size: int) -> list[int]:
         """Size bands, named by their largest size, in which a set meets its partners.
 
-        That is its own, and the one below if a similar smaller set may lie there.
+        That is its own, and all below in which a similar smaller set may lie.
         """
-        low, high = 0, 1
-        while high < size:
-            low, high = high, max(high + 1, high * 3 // 2)
-        return [high] + ([low] if low and self.percent * size <= 100 * low else [])
+        bands = [1]
+        while bands[0] < size:
+            bands.insert(0, max(bands[0] + 1, bands[0] * 3 // 2))
+        return [band for band in bands if self.percent * size <= 100 * band]
 
     def keys(self, elements: np.ndarray, band: int) -> np.ndarray:
         """Keys of the blocks to meet on, each the parity word with the XOR of its elements' hashes.

@@ -21,6 +21,8 @@ from wakeline.llm.text import byte_slices, mix
 DIMENSIONS = 1024
 UNKNOWN = "und"
 SLICE_BYTES = 1 << 19
+#: Distinct trigrams that are bound into vectors at a time.
+BLOCK_GRAMS = 8192
 
 RESULT = "struct<lang_pred: string, score: double>"
 
@@ -44,6 +46,8 @@ def letters_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     letters = lower[points]
     kept = letters > 0
     kept[1:] |= letters[:-1] > 0
+    firsts = starts[:-1][starts[:-1] < starts[1:]]
+    kept[firsts] = letters[firsts] > 0  # what stands before a text is no letter of its own
     return letters[kept], np.concatenate([[0], np.cumsum(kept)])[starts]
 
 
@@ -61,11 +65,16 @@ def profiles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     after = np.where(np.concatenate([owner[1:] != owner[:-1], [True]]), 0, padded[2:-1])
     size = len(alphabet)
     grams, index = np.unique((before * size + padded[1:-2]) * size + after, return_inverse=True)
-    vectors = letter_vectors(alphabet)
-    first, last = np.roll(vectors, 2, axis=1), vectors
-    bound = first[grams // size // size] * np.roll(vectors, 1, axis=1)[grams // size % size] * last[grams % size]
-    counts = np.bincount(owner * len(grams) + index, minlength=texts * len(grams)).reshape(texts, -1)
-    summed = counts.astype(np.float32) @ bound
+    vectors = np.concatenate([letter_vectors(some) for some in np.array_split(alphabet, size // 1024 + 1)])
+    summed = np.zeros((texts, DIMENSIONS), np.float32)
+    for start in range(0, len(grams), BLOCK_GRAMS):  # scripts with many letters have very many trigrams
+        some = grams[start:start + BLOCK_GRAMS]
+        own = (index >= start) & (index < start + len(some))
+        counts = np.bincount(owner[own] * len(some) + index[own] - start, minlength=texts * len(some)).reshape(texts, -1)
+        bound = np.roll(vectors[some // size // size], 2, axis=1)
+        bound *= np.roll(vectors[some // size % size], 1, axis=1)
+        bound *= vectors[some % size]
+        summed += counts.astype(np.float32) @ bound
     return summed / np.maximum(np.linalg.norm(summed, axis=1, keepdims=True), 1e-9), has_letter
 
 
@@ -111,7 +120,7 @@ def predict(languages: list[str], prototypes: np.ndarray):
                 names += [UNKNOWN] * len(vectors)
                 scores += [0.0] * len(vectors)
                 continue
-            cosines = vectors.astype(np.float64) @ prototypes.T
+            cosines = np.round(vectors.astype(np.float64) @ prototypes.T, 9)  # the same whatever texts are in the batch
             best = cosines.argmax(axis=1)
             names += [languages[b] if known else UNKNOWN for b, known in zip(best, has_letter)]
             scores += np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0).tolist()

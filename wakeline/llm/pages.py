@@ -9,10 +9,11 @@ those that HTML itself marks as navigation, advert, form, script and the like.
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ MIN_PAGES = 5
 PARTS = 32
 
 #: Elements that never hold main text.
-DROPPED = frozenset("aside button canvas dialog embed footer form head iframe input label menu nav noscript object "
+DROPPED = frozenset("aside button canvas dialog embed footer form head header iframe input label menu nav noscript object "
                     "option script select style svg template textarea title".split())
 #: Words in a class, id or role that mark furniture, adverts, notices and reader comments.
 MARKS = frozenset("ad ads adbox advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
@@ -37,6 +38,14 @@ MARKS = frozenset("ad ads adbox advert adverts advertisement advertising alert b
                   "signup social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that hold a whole page or article: neither their names nor the style tree rule them out.
 WHOLE = frozenset("html body main article".split())
+#: Words that begin the name of a page's state, such as ``has-sidebar`` or ``no-comments``.
+STATES = frozenset("has have hide hidden is no not show with without".split())
+#: Words that make a ``header`` that of an article.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+#: Elements that only a form around the whole page holds.
+PAGE_PARTS = re.compile(r"<(?:article|footer|h1|header|main|nav)\b", re.IGNORECASE)
+#: Elements nested deeper than this count as part of the one around them.
+DEEPEST = 100
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a block of text.
@@ -45,18 +54,41 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that end an open one of the same kind.
 SELF_CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
+# Quotes hold an attribute's value only right after "=". An unclosed tag ends with the page, so no part is read twice.
+_ATTRIBUTES = r"(?>=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
-_NAMING = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))", re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+_NAMING = re.compile(r"(?:^|(?<=[\s\"']))(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def is_mark(name: str) -> bool:
+    """Whether a class, id or role marks its element as furniture."""
+    words = [w.lower() for w in _WORD.findall(name)]
+    if not words or words[0] in STATES:
+        return False
+    marks = MARKS.intersection(words)
+    return bool(marks - {"header"} if ARTICLE_WORDS.intersection(words) else marks)
+
+
 def signature(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in the style tree, and whether its own markup rules it out."""
     names = " ".join(a or b or c for _, a, b, c in _NAMING.findall(attributes)) if attributes else ""
     words = [w.lower() for w in _WORD.findall(names)]
-    return ".".join([tag, *words]), tag in DROPPED or (tag not in WHOLE and not MARKS.isdisjoint(words))
+    return ".".join([tag, *words]), tag in DROPPED or (tag not in WHOLE and any(map(is_mark, names.split())))
+
+
+def page_forms(page: str) -> set[int]:
+    """Where forms begin that hold the page itself rather than fields alone."""
+    parts = [m.start() for m in PAGE_PARTS.finditer(page)]
+    ends = [m.start() for m in re.finditer(r"</form\b", page, re.IGNORECASE)] + [len(page)]
+    found = set()
+    for form in re.finditer(r"<form\b", page, re.IGNORECASE):
+        first = bisect_left(parts, form.start())
+        if first < len(parts) and parts[first] < ends[bisect_left(ends, form.start())]:
+            found.add(form.start())
+    return found
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -64,6 +96,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, ruled out
     text: list[str] = []
     at = 0
+    wrappers = page_forms(page)
 
     def flush() -> Iterator[tuple[str, str]]:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -102,7 +135,11 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             name, out = signature(tag, attributes)
             if tag == "header" and any(x[0] in ("article", "main") for x in stack):
                 out = False  # an article's own heading
+            if tag == "form" and found.start() in wrappers:
+                out = False
             above = stack[-1]
+            if len(stack) > DEEPEST:
+                continue
             stack.append((tag, above[1] if tag in INLINE else f"{above[1]}>{name}", above[2] or out))
         path = stack[-1][1]
     if not stack[-1][2]:
@@ -132,23 +169,25 @@ def style_tree(pages: DataFrame) -> DataFrame:
         for batch in batches:
             hosts, contents, nodes, layouts, texts = [], [], [], [], []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                inside: dict[str, list[tuple[str, str]]] = {}
-                content = hashlib.blake2b(digest_size=16)
+                inside: dict[str, tuple] = {}
+                content = blake2b(digest_size=8)
                 for path, text in blocks(page or ""):
-                    content.update(f"{path}\n{text}\n".encode())
+                    layout, words = f"{path} ".encode(), f"{text} ".encode()
+                    content.update(layout + words)
                     for node in branches(path):
-                        inside.setdefault(node, []).append((path, text))
+                        if node not in inside:
+                            inside[node] = blake2b(digest_size=8), blake2b(digest_size=8)
+                        inside[node][0].update(layout)
+                        inside[node][1].update(words)
                 for node, found in inside.items():
                     hosts.append(host)
-                    contents.append(content.hexdigest())
                     nodes.append(node)
-                    layouts.append(" ".join(p for p, _ in found))
-                    texts.append(" ".join(t for _, t in found))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (hosts, contents, nodes, layouts, texts)],
-                                             names=["host", "content", "node", "layout", "text"])
+                    for column, digest in zip((contents, layouts, texts), (content, *found)):
+                        column.append(int.from_bytes(digest.digest(), signed=True))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in (hosts, nodes)), *(pa.array(c, pa.int64()) for c in (contents, layouts, texts))],
+                                             names=["host", "node", "content", "layout", "text"])
 
-    seen = pages.select("host", "html").mapInArrow(visit, "host string, content string, node string, layout string, text string")
-    seen = seen.select("host", F.xxhash64("content").alias("content"), "node", F.xxhash64("layout").alias("layout"), F.xxhash64("text").alias("text")).distinct()
+    seen = pages.select("host", "html").mapInArrow(visit, "host string, node string, content long, layout long, text long").distinct()
     kinds = seen.select("host", "node", F.explode(F.array(
         F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("value")),
         F.struct(F.lit("text").alias("kind"), F.col("text").alias("value")))).alias("x")).select("host", "node", "x.*")

@@ -324,4 +324,5 @@ def keep_fluent(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
                 lang: str = "lang") -> DataFrame:
     """The documents that the classifier keeps, with their own columns only."""
     rejected = fit_classifier(docs, trusted_ids, doc_id, text, lang).judge().filter("NOT kept").select("key")
-    return rows_not_in(docs.withColumn("_key", row_key(doc_id, text, lang)), "_key", store(rejected, "rejected")).drop("_key")
+    packed = docs.select(F.struct("*").alias("row"), row_key(doc_id, text, lang).alias("key"))
+    return rows_not_in(packed, "key", store(rejected, "rejected")).select("row.*")

@@ -46,12 +46,12 @@ def possible_members(ids: DataFrame):
 
 def rows_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """Rows whose key is in ``ids`` (one column). Most others never reach the shuffle."""
-    ids = ids.toDF("_id")
-    return rows.filter(possible_members(ids)(F.col(key))).join(ids, F.col(key) == F.col("_id"), "left_semi")
+    packed = rows.filter(possible_members(ids)(F.col(key))).select(F.struct("*").alias("row"), F.col(key).alias("id"))
+    return packed.join(ids.toDF("id"), "id", "left_semi").select("row.*")
 
 
 def rows_not_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """Rows whose key is null or not in ``ids`` (one column). Most never need a shuffle."""
-    ids = ids.toDF("_id")
-    possible = possible_members(ids)(F.col(key))
-    return rows.filter(~possible).union(rows.filter(possible).join(ids, F.col(key) == F.col("_id"), "left_anti"))
+    possible = F.coalesce(possible_members(ids)(F.col(key)), F.lit(False))
+    packed = rows.filter(possible).select(F.struct("*").alias("row"), F.col(key).alias("id"))
+    return rows.filter(~possible).union(packed.join(ids.toDF("id"), "id", "left_anti").select("row.*"))
