@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wakeline.llm import bpe, jaccard, language, mixing, pages, tables
 from wakeline.llm.text import byte_slices
 
@@ -107,3 +108,13 @@ def test_mix_weighs_sources_and_takes_words_near_their_targets(spark):
     assert found == pytest.approx(target)
     mixed = mixing.mix(table).groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()
     assert all(abs(r.n - target[r.source]) < 0.15 * target[r.source] for r in mixed)
+
+
+def test_one_row_of_every_group_stays(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join(words[1:]), " ".join(words[::-1])
+    rows = [(5, text), (3, near), (5, text), (None, text), (None, other), (None, other), (9, "few"), (9, "few"), (9, "more words"), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(3, near), (0, other), (9, "few"), (9, "more words"), (8, "")])
