@@ -7,10 +7,11 @@ that its predecessor kept, read back from a table in the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.llm import bpe, jaccard, mixing, perplexity, quality_rules
 from wakeline.llm.queries import read, tokenizer, trusted_ids
-from wakeline.llm.tables import rows_not_in
+from wakeline.llm.tables import rows_in, rows_not_in
 from wakeline.session import store
 
 
@@ -27,11 +28,17 @@ def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of similar ones.
 
-    Documents without an id or without words are nobody's duplicate.
+    Documents without an id get a large one that their text decides, so others
+    are kept rather than they. Of rows with one id and one text a single one stays.
     """
-    groups = jaccard.similar_groups(docs)
+    own_id = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62))
+    rows = docs.select(F.struct("*").alias("row"), own_id.alias("doc_id"), "text")
+    groups = jaccard.similar_groups(rows)
     others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return rows_not_in(docs, "doc_id", store(others, "duplicates"))
+    kept = rows_not_in(rows, "doc_id", store(others, "duplicates"))
+    repeated = store(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    once = rows_in(kept, "doc_id", repeated).dropDuplicates(["doc_id", "text"])
+    return rows_not_in(kept, "doc_id", repeated).union(once).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
