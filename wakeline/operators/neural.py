@@ -9,6 +9,7 @@ executor as a broadcast variable, rows batched through Arrow.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,11 +89,24 @@ def _broadcast(df: DataFrame, model: Model):
     return df.sparkSession.sparkContext.broadcast(model.tensors)
 
 
+def _scorable(pdf: pd.DataFrame) -> np.ndarray:
+    return pdf[["_x", "origin_code", "destination_code"]].notna().all(axis=1).to_numpy()
+
+
+def _spread(values, good: np.ndarray) -> np.ndarray:
+    """One entry per row: the next of ``values`` where ``good``, else null."""
+    out = np.full(len(good), None, dtype=object)
+    for i, value in zip(np.flatnonzero(good), values):
+        out[i] = value
+    return out
+
+
 def forecast(scored: DataFrame, model: Model, keys: list[str], horizon: Column | int,
              window_col: str = "sx") -> DataFrame:
     """keys + next (first predicted point) + pred (horizon points), scaled units.
 
-    ``scored`` rows must carry known codes and a continuous column s_length.
+    ``keys`` may name any columns to carry along. ``scored`` has a continuous
+    column s_length; rows without a window or codes get null.
     """
     bc = _broadcast(scored, model)
     h = horizon if isinstance(horizon, Column) else F.lit(int(horizon))
@@ -104,9 +118,12 @@ def forecast(scored: DataFrame, model: Model, keys: list[str], horizon: Column |
 
     def run(batches):
         t = bc.value
-        for pdf in batches:
-            n = len(pdf)
+        for whole in batches:
+            good = _scorable(whole)
+            pdf, n = whole[good], int(good.sum())
+            out = whole[keys].copy()
             if n == 0:
+                yield out.assign(next=None, pred=None)
                 continue
             x = K.stack_rows(pdf["_x"], 2 * WINDOW).reshape(n, -1, 2)
             emb = K.embeddings(t, pdf["origin_code"].to_numpy(np.int64), pdf["destination_code"].to_numpy(np.int64))
@@ -114,9 +131,8 @@ def forecast(scored: DataFrame, model: Model, keys: list[str], horizon: Column |
             hz = np.maximum(pdf["_h"].fillna(0).to_numpy(np.int64), 0)
             steps = max(int(hz.max()), 1)
             pred = K.rollout(t, x, static, steps)
-            out = pdf[keys].copy()
-            out["next"] = list(pred[:, 0, :])
-            out["pred"] = [pred[i, :hz[i]].ravel() for i in range(n)]
+            out["next"] = _spread(pred[:, 0, :], good)
+            out["pred"] = _spread((pred[i, :hz[i]].ravel() for i in range(n)), good)
             yield out
 
     res = df.mapInPandas(run, schema)
@@ -124,7 +140,10 @@ def forecast(scored: DataFrame, model: Model, keys: list[str], horizon: Column |
 
 
 def autoencode(scored: DataFrame, model: Model, keys: list[str], window_col: str = "sx") -> DataFrame:
-    """keys + code (encoder state) + recon (decoded window) + error (scaled MSE)."""
+    """keys + code (encoder state) + recon (decoded window) + error (scaled MSE).
+
+    ``keys`` may name any columns to carry along; rows without a window or codes get null.
+    """
     bc = _broadcast(scored, model)
     df = scored.select(*keys, points_to_flat(F.col(window_col)).alias("_x"), "origin_code", "destination_code")
     key_types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
@@ -132,18 +151,20 @@ def autoencode(scored: DataFrame, model: Model, keys: list[str], window_col: str
 
     def run(batches):
         t = bc.value
-        for pdf in batches:
-            n = len(pdf)
+        for whole in batches:
+            good = _scorable(whole)
+            pdf, n = whole[good], int(good.sum())
+            out = whole[keys].copy()
             if n == 0:
+                yield out.assign(code=None, recon=None, error=None)
                 continue
             x = K.stack_rows(pdf["_x"], 2 * WINDOW).reshape(n, -1, 2)
             emb = K.embeddings(t, pdf["origin_code"].to_numpy(np.int64), pdf["destination_code"].to_numpy(np.int64))
             code = K.encode(t, x)
             recon = K.decode(t, code, emb, x.shape[1])
-            out = pdf[keys].copy()
-            out["code"] = list(code)
-            out["recon"] = list(recon.reshape(n, -1))
-            out["error"] = K.reconstruction_error(recon, x)
+            out["code"] = _spread(code, good)
+            out["recon"] = _spread(recon.reshape(n, -1), good)
+            out["error"] = _spread(K.reconstruction_error(recon, x), good)
             yield out
 
     res = df.mapInPandas(run, schema)

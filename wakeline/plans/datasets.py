@@ -201,9 +201,7 @@ def _windows_scored_for(trips: DataFrame, model: Model, with_length: bool, horiz
 
 def window_errors(trips: DataFrame, model: Model) -> DataFrame:
     """Autoencoder reconstruction error of every sliding window of every trip."""
-    w = cut_lineage(_windows_scored_for(trips, model, False, 0))
-    scored = N.autoencode(w, model, KEY, window_col="x")
-    return scored.join(w.select(*KEY, "split"), KEY)
+    return N.autoencode(_windows_scored_for(trips, model, False, 0), model, [*KEY, "split"], window_col="x")
 
 
 def evaluate_reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,23 +265,21 @@ def approx_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_fixed_model(spark, data_dir, N.FORECASTER)
-    w = cut_lineage(_windows_scored_for(named_trip_rows(spark, data_dir), model, True, 1))
-    pred = N.forecast(w, model, KEY, 1, window_col="x")
-    joined = pred.join(w.select(*KEY, "split", F.col("y")[0].alias("target")), KEY)
+    w = _windows_scored_for(named_trip_rows(spark, data_dir), model, True, 1).withColumn("target", F.col("y")[0])
+    pred = N.forecast(w, model, ["split", "target"], 1, window_col="x")
     err = ((F.col("next")[0] - F.col("target")[0]) ** 2 + (F.col("next")[1] - F.col("target")[1]) ** 2) / 2.0
-    return joined.groupBy("split").agg(F.count("*").alias("n_windows"), F.avg(err).alias("mse"))
+    return pred.groupBy("split").agg(F.count("*").alias("n_windows"), F.avg(err).alias("mse"))
 
 
 def nn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error in metres by minutes ahead of 10-minute rollouts on test trips."""
     model = load_fixed_model(spark, data_dir, N.FORECASTER)
     trips = named_trip_rows(spark, data_dir).filter(FE.split_column() == "test")
-    w = cut_lineage(_windows_scored_for(trips, model, True, BACKTEST_MINUTES))
-    pred = N.forecast(w, model, KEY, BACKTEST_MINUTES, window_col="x")
+    w = _windows_scored_for(trips, model, True, BACKTEST_MINUTES).withColumn("truth", F.flatten("y"))
+    pred = N.forecast(w, model, ["truth"], BACKTEST_MINUTES, window_col="x")
     metres = N.unscale_points(F.col("pred"), model)
-    truth = N.unscale_points(F.col("y"), model)
-    joined = pred.select(*KEY, metres.alias("p")).join(w.select(*KEY, truth.alias("t")), KEY)
-    z = joined.select(F.posexplode(F.arrays_zip("p", "t")).alias("i", "z"))
+    truth = N.unscale_points(N.flat_to_points(F.col("truth")), model)
+    z = pred.select(metres.alias("p"), truth.alias("t")).select(F.posexplode(F.arrays_zip("p", "t")).alias("i", "z"))
     d = F.sqrt((F.col("z.p")[0] - F.col("z.t")[0]) ** 2 + (F.col("z.p")[1] - F.col("z.t")[1]) ** 2)
     return z.groupBy((F.col("i") + 1).cast("int").alias("minute")).agg(
         F.count("*").alias("n_windows"), F.avg(d).alias("mean_err_m"))

@@ -80,39 +80,34 @@ def embed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(*KEYS, emb.alias("emb"))
 
 
-def _forecast_rows(spark: SparkSession, data_dir: str):
-    fc, ae = _models(spark, data_dir)
-    parsed = _requests(spark, data_dir)
-    s = scaled_requests(parsed, fc, ae).filter(F.col("endpoint") == R.FORECAST)
-    good = s.filter(F.col("scale_status") == "ok")
-    pred = N.forecast(good, fc, KEYS, F.col("horizon"))
-    return parsed.filter(F.col("endpoint") == R.FORECAST), s, fc, pred
+def service_rows(parsed: DataFrame, endpoint: str, model: Model, with_length: bool = False) -> DataFrame:
+    """All tracks of one neural service, scaled and coded where their status is ok."""
+    rows = parsed.filter(F.col("endpoint") == endpoint).withColumn("track_3035", track_to_3035(F.col("track"), F.col("epsg")))
+    rows = N.scale_and_code(rows, model, with_length=with_length)
+    rows = rows.withColumn("status", F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("scale_status")))
+    return rows.withColumn("sx", F.when(F.col("status") == "ok", F.col("sx")))
 
 
-def mlp_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, pred = _forecast_rows(spark, data_dir)
-    return pred.select(*KEYS, "next")
+def _forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
+    """Scaled forecasts of every forecast-service track, null where its status isn't ok."""
+    model = _models(spark, data_dir)[0]
+    rows = service_rows(_requests(spark, data_dir), R.FORECAST, model, with_length=True)
+    return N.forecast(rows, model, [*KEYS, "epsg", "status"], F.col("horizon")), model
 
 
-def rollout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, pred = _forecast_rows(spark, data_dir)
-    return pred.select(*KEYS, "pred")
+def mlp_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecasts(spark, data_dir)[0].filter("status = 'ok'").select(*KEYS, "next")
 
 
-def forecast_rows(parsed: DataFrame, scaled: DataFrame, pred: DataFrame, model: Model) -> DataFrame:
-    """Every forecast-service track: predictions in request coordinates, or null and a status."""
-    metres = N.unscale_points(F.col("pred"), model)
-    back = pred.select(*KEYS, metres.alias("metres"))
-    st = scaled.select(*KEYS, "scale_status")
-    df = parsed.join(st, KEYS, "left").join(back, KEYS, "left")
-    status = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.coalesce(F.col("scale_status"), F.lit("ok")))
-    out = track_from_3035(F.col("metres"), F.col("epsg"))
-    return df.select(*KEYS, F.when(status == "ok", out).alias("predictions"), status.alias("status"))
+def rollout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecasts(spark, data_dir)[0].filter("status = 'ok'").select(*KEYS, "pred")
 
 
 def predict_route_nn(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed, s, fc, pred = _forecast_rows(spark, data_dir)
-    out = forecast_rows(parsed, s, pred, fc)
+    """Every forecast-service track: predictions in request coordinates, or null and a status."""
+    scored, model = _forecasts(spark, data_dir)
+    back = track_from_3035(N.unscale_points(F.col("pred"), model), F.col("epsg"))
+    out = scored.select(*KEYS, F.when(F.col("status") == "ok", back).alias("predictions"), "status")
     path = run_dir(spark, "route_forecasts")
     out.write.parquet(path)
     back = spark.read.parquet(path)
@@ -120,57 +115,43 @@ def predict_route_nn(spark: SparkSession, data_dir: str) -> DataFrame:
     return back
 
 
-def _anomaly_rows(spark: SparkSession, data_dir: str):
-    fc, ae = _models(spark, data_dir)
-    parsed = _requests(spark, data_dir)
-    s = scaled_requests(parsed, fc, ae).filter(F.col("endpoint") == R.ANOMALY)
-    good = s.filter(F.col("scale_status") == "ok")
-    return parsed.filter(F.col("endpoint") == R.ANOMALY), s, ae, N.autoencode(good, ae, KEYS)
+def anomaly_rows(parsed: DataFrame, model: Model) -> DataFrame:
+    """Every anomaly-service window with its code, reconstruction, error and flag, null where its status isn't ok."""
+    scored = N.autoencode(service_rows(parsed, R.ANOMALY, model), model, [*KEYS, "status", "origin", "destination"])
+    return scored.withColumn("anomaly", F.col("error") > F.lit(N.threshold_of(model)))
+
+
+def _anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly_rows(_requests(spark, data_dir), _models(spark, data_dir)[1])
 
 
 def encode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _anomaly_rows(spark, data_dir)[3].select(*KEYS, "code")
+    return _anomalies(spark, data_dir).filter("status = 'ok'").select(*KEYS, "code")
 
 
 def reconstruct_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _anomaly_rows(spark, data_dir)[3].select(*KEYS, "recon")
+    return _anomalies(spark, data_dir).filter("status = 'ok'").select(*KEYS, "recon")
 
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _anomaly_rows(spark, data_dir)[3].select(*KEYS, "error")
+    return _anomalies(spark, data_dir).filter("status = 'ok'").select(*KEYS, "error")
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, ae, scored = _anomaly_rows(spark, data_dir)
-    return scored.select(*KEYS, (F.col("error") > F.lit(N.threshold_of(ae))).alias("anomaly"))
-
-
-def anomaly_rows(parsed: DataFrame, scaled: DataFrame, scored: DataFrame, model: Model) -> DataFrame:
-    st = scaled.select(*KEYS, "scale_status")
-    sc = scored.select(*KEYS, "error")
-    df = parsed.join(st, KEYS, "left").join(sc, KEYS, "left")
-    status = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.coalesce(F.col("scale_status"), F.lit("ok")))
-    ok = status == "ok"
-    return df.select(*KEYS, F.when(ok, F.col("error")).alias("error"),
-                     F.when(ok, F.col("error") > F.lit(N.threshold_of(model))).alias("anomaly"),
-                     status.alias("status"), "origin", "destination")
+    return _anomalies(spark, data_dir).filter("status = 'ok'").select(*KEYS, "anomaly")
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anomaly-service window: error, flag and status; flags written per request."""
-    parsed, s, ae, scored = _anomaly_rows(spark, data_dir)
-    rows = anomaly_rows(parsed, s, scored, ae)
     path = run_dir(spark, "anomaly_flags")
-    rows.write.parquet(path)
+    _anomalies(spark, data_dir).select(*KEYS, "error", "anomaly", "status").write.parquet(path)
     back = spark.read.parquet(path)
     track_responses(back, R.ANOMALY, "anomaly", "anomalies").write.parquet(run_dir(spark, "anomaly_responses"))
-    return back.select(*KEYS, "error", "anomaly", "status")
+    return back
 
 
 def anomaly_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed, s, ae, scored = _anomaly_rows(spark, data_dir)
-    rows = anomaly_rows(parsed, s, scored, ae).filter(F.col("status") == "ok")
-    return rows.groupBy("origin", "destination").agg(
+    return _anomalies(spark, data_dir).filter("status = 'ok'").groupBy("origin", "destination").agg(
         F.count("*").alias("n_windows"),
         F.sum(F.col("anomaly").cast("bigint")).alias("n_flagged"),
     ).withColumn("rate", F.col("n_flagged") / F.col("n_windows"))
