@@ -1,30 +1,29 @@
 """Quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
 The model predicts each word from the one before it. Word pairs are counted on
-all trusted text, so the model grows with it: its weights stay in a table that
-is joined with the documents' words and word pairs. Words that trusted text
-lacks are spelled: a second model, small enough for every task to hold, predicts
-them symbol by symbol. Scripts without blanks count each character as a word.
+all trusted text, so the model grows with it: see ``word_pairs``. Words outside
+its vocabulary are spelled: a second model, small enough for every task to hold,
+predicts them symbol by symbol. Scripts without blanks count each character as a word.
 
 A document is rejected when its cost per symbol exceeds a high quantile of its
-language. That comes from trusted documents, scored by a model that lacks them;
-a language without any has the quantile of all its documents.
+language. That comes from trusted documents, each scored without the word pairs
+that it added itself; a language without any has the quantile of all its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm import word_pairs
 from wakeline.llm.tables import rows_in, rows_not_in
-from wakeline.llm.text import IS_BLANK, byte_slices, mix, sums_by_text, word_hashes
+from wakeline.llm.text import IS_BLANK, byte_slices, word_hashes
 from wakeline.session import cut_lineage, store
 
 ORDER = 3
@@ -34,11 +33,6 @@ QUANTILE = 0.995
 #: A text of n symbols may exceed the quantile by this over sqrt(n): the means of short texts scatter.
 SPREAD = 6.0
 
-#: Models: of all trusted texts, and two that each lack the half of the same number.
-WHOLE, HALVES = 0, (1, 2)
-
-RESULT = "struct<cost: double, symbols: long, words: long>"
-
 _BLANK, _REPEAT, _CAPITAL, _DIGIT = 1, 2, 3, 4
 _NONE = 255
 
@@ -140,87 +134,6 @@ def fit(texts: DataFrame) -> np.ndarray:
     return -np.log(table)
 
 
-def lone_characters(data: np.ndarray) -> np.ndarray:
-    """Marks the bytes that begin a word in scripts written without blanks.
-
-    Those are Thai, Lao, Tibetan, Burmese, Khmer and everything from U+2000 on.
-    """
-    following = np.append(data[1:], np.uint8(0))
-    alone = ((data >= 0xE2) | ((data == 0xE0) & (following >= 0xB8))
-             | ((data == 0xE1) & np.isin(following, (0x80, 0x81, 0x9E, 0x9F))))
-    begins = alone.copy()
-    begins[3:] |= alone[:-3] & (data[:-3] < 0xF0)
-    begins[4:] |= alone[:-4] & (data[:-4] >= 0xF0)
-    return begins & ~IS_BLANK[data]
-
-
-def word_pairs(data: np.ndarray, bounds: np.ndarray, model: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each word and of the one before it, its first byte, and where each text's words begin.
-
-    An edge mark follows the last word and comes before the first, so every
-    word is predicted once and predicts once. Each model has its own hashes.
-    """
-    hashes, begins, at = word_hashes(data, bounds, also=lone_characters(data))
-    words = mix(np.insert(hashes, at[1:], np.uint64(0)) ^ np.uint64(model))
-    begins = np.insert(begins, at[1:], bounds[1:])
-    at = at + np.arange(len(at))
-    before = np.roll(words, 1)
-    before[at[:-1]] = words[at[1:] - 1]
-    return before, words, begins, at
-
-
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before) ^ words
-
-
-@dataclass
-class WordModel:
-    """Costs of words and word pairs, apart from spelling.
-
-    A text costs ``turn`` for every word, the spelling of its unknown words, and
-    the weights of the words and pairs that are known. A pair's weight is what
-    it costs beyond a word never seen after the other.
-    """
-
-    weights: DataFrame  # gram, weight
-    turns: dict[int, float]  # by model
-
-
-def fit_words(texts: DataFrame) -> WordModel:
-    """Fit on rows (text, half): one model on all, and one without each half."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for model in (WHOLE, *HALVES):
-                for _, _, data, bounds in byte_slices(batch.column(0).filter(pc.not_equal(batch.column(1), model))):
-                    before, words, _, _ = word_pairs(data, bounds, model)
-                    keys, first, c = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
-                    columns = (keys, before[first], words[first])
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(x.view(np.int64)) for x in columns), pa.array(np.full(len(keys), model, np.int32)), pa.array(c)],
-                        names=["gram", "before", "word", "model", "c"])
-
-    pairs = store(texts.mapInArrow(count, "gram long, before long, word long, model int, c long")
-                  .groupBy("gram", "before", "word", "model").agg(F.sum("c").alias("c")), "pairs")
-    held = discount(pairs)
-    contexts = pairs.groupBy("before").agg(F.sum("c").alias("total"), (F.sum(held) / F.sum("c")).alias("rest"))
-    words = store(pairs.groupBy("word", "model").agg(F.count("*").alias("c")).join(contexts.withColumnRenamed("before", "word"), "word"), "words")
-    held_word = discount(words)
-    sizes = words.groupBy("model").agg(F.sum("c").alias("n"), F.sum(held_word).alias("held")).collect()
-    turns = {r["model"]: float(-np.log(r["held"] / r["n"])) for r in sizes}
-    size, turn = F.lit(None).cast("double"), F.lit(0.0)
-    for r in sizes:
-        own = F.col("model") == r["model"]
-        size, turn = F.when(own, float(r["n"])).otherwise(size), F.when(own, turns[r["model"]]).otherwise(turn)
-    words = words.withColumn("p", (F.col("c") - held_word) / size)
-    unseen = F.col("rest") * F.col("p")
-    after = words.select(F.col("word").alias("before"), "total", "rest")
-    by_pair = (pairs.join(words.select("word", "p"), "word").join(after, "before")
-               .select("gram", (F.log(unseen) - F.log((F.col("c") - held) / F.col("total") + unseen)).alias("weight")))
-    by_word = words.select(F.col("word").alias("gram"), (-F.log("p") - F.log("rest") - turn).alias("weight"))
-    return WordModel(store(by_pair.union(by_word), "weights"), turns)
-
-
 def symbol_costs(costs: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What spelling each byte costs, and where each text's symbols begin."""
     grams, at = symbol_grams(data, bounds)
@@ -229,52 +142,6 @@ def symbol_costs(costs: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tup
     return by_byte, at
 
 
-def spelling(costs: np.ndarray):
-    """A column function from text to ``RESULT``: the cost of spelling it whole, its symbols and its words."""
-
-    @F.arrow_udf(RESULT)
-    def spelled(texts: pa.Array) -> pa.Array:
-        parts = [(np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64))]
-        for _, _, data, bounds in byte_slices(texts):
-            by_byte, at = symbol_costs(costs, data, bounds)
-            words = word_hashes(data, bounds, also=lone_characters(data))[2]
-            parts.append((sums_by_text(by_byte, bounds), np.diff(at), np.diff(words) + 1))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names=["cost", "symbols", "words"])
-
-    return spelled.asNondeterministic()  # evaluated once, also where several of its fields are read
-
-
-def score(docs: DataFrame, costs: np.ndarray, known: WordModel, model: int = WHOLE) -> DataFrame:
-    """Rows (key, doc_id, lang, log_perplexity, symbols) from rows (key, doc_id, lang, text).
-
-    Rows with equal keys must be equal; one of them is returned.
-    """
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for first, last, data, bounds in byte_slices(batch.column(1)):
-                by_byte, _ = symbol_costs(costs, data, bounds)
-                by_byte[IS_BLANK[data]] = 0
-                before, words, begins, at = word_pairs(data, bounds, model)
-                spelled = sums_by_text(by_byte, np.append(begins, len(data)))
-                found = np.concatenate([words, pair_keys(before, words)])
-                owner = np.tile(np.repeat(np.arange(last - first), np.diff(at)), 2)
-                _, one, place, n = np.unique(found ^ mix(owner), return_index=True, return_inverse=True, return_counts=True)
-                saved = np.bincount(place[:len(words)], spelled, len(one))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first:last][owner[one]]), pa.array(found[one].view(np.int64)), pa.array(n.astype(np.int32)),
-                     pa.array(saved.astype(np.float32))], names=["key", "gram", "n", "spelled"])
-
-    whole = (docs.select("key", "doc_id", "lang", spelling(costs)("text").alias("s")).groupBy("key")
-             .agg(F.first("doc_id").alias("doc_id"), F.first("lang").alias("lang"), F.first("s").alias("s"), F.count("*").alias("copies")))
-    changes = (docs.select("key", "text").mapInArrow(grams, "key long, gram long, n int, spelled float").join(known.weights, "gram")
-               .groupBy("key").agg(F.sum(F.col("n") * F.col("weight") - F.col("spelled")).alias("change")))
-    cost = F.col("s.cost") + F.col("s.words") * known.turns.get(model, 0.0) + F.coalesce(F.col("change") / F.col("copies"), F.lit(0.0))
-    return store(whole.join(changes, "key", "left").select(
-        "key", "doc_id", "lang", F.when(F.col("s.symbols") > 0, cost / F.col("s.symbols")).alias("log_perplexity"), "s.symbols"), "scores")
-
-
 @dataclass
 class Classifier:
     """Scores of a corpus and the limit of each language."""
@@ -304,20 +171,31 @@ def row_key(doc_id: str, text: str, lang: str) -> Column:
 
 def fit_classifier(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    lang: str = "lang") -> Classifier:
-    """Fit on the documents named by ``trusted_ids`` (one column of ids) and score all."""
+    """Fit on the documents named by ``trusted_ids`` (one column of ids) and score all.
+
+    Rows with equal id, language and text count as one document.
+    """
     trusted = trusted_ids.toDF("_trusted").filter("_trusted IS NOT NULL").distinct()
     own = docs.select(row_key(doc_id, text, lang).alias("key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                       F.col(lang).alias("lang"))
-    half = F.pmod(F.xxhash64("text"), F.lit(len(HALVES))).cast("int") + HALVES[0]  # copies of a text go together
-    known = store(rows_in(own, "doc_id", trusted).withColumn("half", half), "trusted")
-    costs, words = fit(known.select("text")), fit_words(known.select("text", "half"))
-    scores = score(own, costs, words)
+    known = store(rows_in(own.select("doc_id", "text"), "doc_id", trusted).select("text"), "trusted")
+    size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(2 * docs.sparkSession.sparkContext.defaultParallelism, size // word_pairs.SHARD_BYTES)
+    costs, vocabulary = fit(known), word_pairs.fit_vocabulary(known)
+    pairs = word_pairs.count_pairs(known, vocabulary, shards)
+    prices = word_pairs.fit_prices(pairs, vocabulary)
+    found = word_pairs.score(own, partial(symbol_costs, costs), prices, pairs, shards).dropDuplicates(["key"])
+    about = (own.select("key", "doc_id", "lang").dropDuplicates(["key"])
+             .join(trusted.withColumn("trusted", F.lit(True)), F.col("doc_id") == F.col("_trusted"), "left"))
+    cost = F.when(F.col("trusted"), F.col("held_out_cost")).otherwise(F.col("cost"))
+    scores = store(found.join(about, "key").select(
+        "key", "doc_id", "lang", F.when(F.col("symbols") > 0, cost / F.col("symbols")).alias("log_perplexity"), "symbols", "trusted"), "scores")
     high = F.percentile_approx("log_perplexity", F.lit(QUANTILE), F.lit(10_000)).alias("limit")
-    tested = reduce(DataFrame.union, [score(known.filter(F.col("half") == x), costs, words, x) for x in HALVES])
+    tested = scores.filter("trusted")
     by_lang = tested.filter("lang IS NOT NULL").groupBy("lang").agg(high)
     others = scores.filter("lang IS NOT NULL").groupBy("lang").agg(high).join(by_lang, "lang", "left_anti")
     limits = by_lang.union(others).unionByName(tested.agg(high).withColumn("lang", F.lit(None).cast("string")))
-    return Classifier(store(limits, "limits"), scores)  # a small file, so joins send it to the rows
+    return Classifier(store(limits, "limits"), scores.drop("trusted"))  # a small file, so joins send it to the rows
 
 
 def keep_fluent(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text",
