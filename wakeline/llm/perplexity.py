@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import word_pairs
-from wakeline.llm.tables import rows_in, rows_not_in
+from wakeline.llm.tables import rows_not_in, texts_in
 from wakeline.llm.text import IS_BLANK, byte_slices, word_hashes
 from wakeline.session import cut_lineage, store
 
@@ -178,7 +178,7 @@ def fit_classifier(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_i
     trusted = trusted_ids.toDF("_trusted").filter("_trusted IS NOT NULL").distinct()
     own = docs.select(row_key(doc_id, text, lang).alias("key"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                       F.col(lang).alias("lang"))
-    known = store(rows_in(own.select("doc_id", "text"), "doc_id", trusted).select("text"), "trusted")
+    known = store(texts_in(own.select("doc_id", "text"), "doc_id", trusted).select("text"), "trusted")
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(2 * docs.sparkSession.sparkContext.defaultParallelism, size // word_pairs.SHARD_BYTES)
     costs, vocabulary = fit(known), word_pairs.fit_vocabulary(known)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.session import table_path
+from wakeline.session import store, table_path
 
 #: Greatest size of the batches in which texts go to Python, as rows and as bytes.
 BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2_000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
@@ -55,3 +55,10 @@ def rows_not_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     possible = F.coalesce(possible_members(ids)(F.col(key)), F.lit(False))
     packed = rows.filter(possible).select(F.struct("*").alias("row"), F.col(key).alias("id"))
     return rows.filter(~possible).union(packed.join(ids.toDF("id"), "id", "left_anti").select("row.*"))
+
+
+def texts_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """As ``rows_in``, for ids of many rows with long texts: only rows that the bitmap can't tell apart are shuffled."""
+    possible = rows.filter(F.col(key).isNotNull()).filter(possible_members(ids)(F.col(key)))
+    others = possible.select(F.col(key).alias("id")).join(ids.toDF("id"), "id", "left_anti").distinct()
+    return rows_not_in(possible, key, store(others, "others"))
