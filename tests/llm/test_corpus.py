@@ -89,6 +89,12 @@ def test_quality_rules_keep_a_language_with_few_trusted_texts(spark, two_languag
     assert quality_rules.keep_good(two_languages, spark.range(50).union(spark.range(100, 100 + few))).count() == 120
 
 
+def test_quality_target_counts_every_trusted_text(spark):
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit("en").alias("lang"))
+    ratios = quality_rules.fit_log_ratios(docs, docs.select("doc_id"))
+    assert abs(ratios).max() < 1e-6  # where all texts are trusted, the target is the corpus
+
+
 @pytest.mark.parametrize("rule", [jaccard.Rule(), jaccard.Rule(3, 90)])
 def test_similar_groups_match_all_pairs(spark, docs, rule):
     edited = []

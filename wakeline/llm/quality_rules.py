@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.tables import texts_in
 from wakeline.llm.text import IS_BLANK, byte_slices, mix, shingle_hashes, sums_by_text, word_hashes
+from wakeline.session import store
 
 GRAM_BYTES = 4
 BUCKET_BITS = 18
-#: The target is fitted on at most this many trusted documents, those whose ids hash lowest.
-MAX_TRUSTED = 20_000
 SMOOTHING = 0.5
 #: Least mean log ratio, in nats per n-gram, of a document that is kept.
 MIN_SCORE = -0.6
@@ -50,8 +50,8 @@ def gram_buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return buckets, np.searchsorted(np.flatnonzero(inside), bounds)
 
 
-def count_grams(docs: DataFrame, text: str, weight: Column) -> DataFrame:
-    """Rows (bucket, raw, target): n-gram counts over all rows, plain and weighted."""
+def count_grams(texts: DataFrame, weight: Column) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams per bucket over all rows of ``texts`` (column ``text``), plain and weighted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS)
@@ -65,33 +65,36 @@ def count_grams(docs: DataFrame, text: str, weight: Column) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(raw[seen]), pa.array(target[seen])],
                                          names=["bucket", "raw", "target"])
 
-    rows = docs.select(F.col(text).alias("text"), weight.alias("weight"))
-    counts = rows.mapInArrow(count, "bucket long, raw long, target double")
-    return counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    counts = texts.select("text", weight.alias("weight")).mapInArrow(count, "bucket long, raw long, target double")
+    sums = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+    raw, target = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    at = sums["bucket"].to_numpy()
+    raw[at], target[at] = sums["raw"].to_numpy(), sums["target"].to_numpy()
+    return raw, target
 
 
 def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    lang: str = "lang") -> np.ndarray:
     """Log ratio of target to raw probability per bucket.
 
-    ``trusted_ids`` holds one column of ids; the ``MAX_TRUSTED`` that hash lowest
-    are used, so the list sent to the executors has a fixed greatest size. All
-    documents count for the raw side. A language without trusted text is its own
+    ``trusted_ids`` holds one column of ids. Every trusted document counts for the
+    target, and every document for the raw side. A language without trusted text is its own
     target, so its documents are judged by the base rules and foreign n-grams alone.
     """
-    ids = (trusted_ids.toDF("_trusted_id").filter("_trusted_id IS NOT NULL").distinct()
-           .orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(MAX_TRUSTED))
-    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), F.col(lang).alias("_lang")).join(
-        F.broadcast(ids.withColumn("_yes", F.lit(True))), F.col("_id") == F.col("_trusted_id"), "left")
-    size = F.octet_length("_text")
-    share = F.sum(size) / F.nullif(F.sum(F.when(F.col("_yes"), size)), F.lit(0))
-    shares = rows.groupBy(F.col("_lang").alias("_own")).agg(share.alias("_share"))  # a row per language
-    weight = F.when(F.col("_share").isNull(), 1.0).when(F.col("_yes"), F.col("_share")).otherwise(0.0)
-    weighted = rows.join(F.broadcast(shares), F.col("_lang").eqNullSafe(F.col("_own")), "left")
-    counts = count_grams(weighted, "_text", weight).toArrow()
-    raw, target = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
-    at = counts["bucket"].to_numpy()
-    raw[at], target[at] = counts["raw"].to_numpy(), counts["target"].to_numpy()
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    ids = trusted_ids.toDF("id").select(F.col("id").cast(rows.schema["id"].dataType)).filter("id IS NOT NULL").distinct()
+    trusted = store(texts_in(rows, "id", ids).select("text", "lang"), "trusted")
+    size = F.sum(F.octet_length("text"))
+    known = trusted.groupBy(F.col("lang").alias("known_lang")).agg(size.alias("known"))
+    sizes = rows.groupBy(F.col("lang").alias("own")).agg(size.alias("size"))
+    shares = store(sizes.join(known, F.col("own").eqNullSafe(F.col("known_lang")), "left")
+                   .select("own", (F.col("size") / F.nullif("known", F.lit(0))).alias("share")), "shares")  # a row per language
+
+    def with_share(texts: DataFrame) -> DataFrame:
+        return texts.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("own")), "left")
+
+    raw, target = count_grams(with_share(rows), F.col("share").isNull().cast("double"))
+    target += count_grams(with_share(trusted), F.coalesce("share", F.lit(0.0)))[1]
     if not target.sum():
         return np.zeros(len(raw), np.float32)
     share = lambda x: np.log((x + SMOOTHING) / (x.sum() + SMOOTHING * len(x)))
