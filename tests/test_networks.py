@@ -131,3 +131,29 @@ def test_training_is_the_same_whatever_the_input_order_and_partitions(spark):
         results.append((p, log))
     assert results[0][1] == results[1][1]
     assert all(np.array_equal(results[0][0][k], results[1][0][k]) for k in names)
+
+
+def test_shards_trained_side_by_side_end_as_if_alone():
+    from wakeline.operators import training as OT
+    from wakeline.plans.window_models import TwoWayTask, W
+    rng = np.random.default_rng(6)
+    # Made-up windows; the shards end in different batches.
+    shards = [(rng.uniform(0, 1, (n, 10, 2)), rng.integers(0, 4, n), rng.integers(0, 3, n)) for n in (3, 21, 8, 16)]
+    for task, p, loss_grad in ((OT.AutoencoderTask(), TR.init_autoencoder(rng, (4, 3), hidden=6), TR.ae_loss_grad),
+                               (TwoWayTask(), W.init_two_way(rng, np.full(2, 0.5), 10, (4, 3)), W.two_way_loss_grad)):
+        calls, loss_grads = [], task.loss_grads
+        task.loss_grads = lambda *a: calls.append(1) or loss_grads(*a)
+        found = task.train(p, list(p), shards, [np.random.default_rng(i) for i in range(4)], 1e-3, 8, 2)
+        assert len(calls) == 2 * 3  # as many steps as the largest shard needs, not all shards one by one
+        for i, (data, (weights, total)) in enumerate(zip(shards, found)):
+            own, draws, expected = {k: v.copy() for k, v in p.items()}, np.random.default_rng(i), 0.0
+            opt = TR.Adam(own, lr=1e-3)
+            for _ in range(2):
+                order = draws.permutation(len(data[0]))
+                for s in range(0, len(order), 8):
+                    loss, g = loss_grad(own, *(a[order[s:s + 8]] for a in data))
+                    expected += loss * len(order[s:s + 8])
+                    opt.step(own, g, list(p))
+            assert np.allclose(weights, np.concatenate([v.ravel() for v in own.values()]), atol=2e-4)
+            assert math.isclose(total, expected, rel_tol=1e-4)
+        assert math.isclose(task.loss(p, shards[1]), loss_grad(p, *shards[1])[0], rel_tol=1e-9)

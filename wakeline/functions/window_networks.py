@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from wakeline.functions import kernels as K
-from wakeline.functions.training import _cell_backward, _cell_forward
+from wakeline.functions import gru as G
 
 #: Metres in which movements are expressed: about a minute's way at 15 knots.
 MOVE = 500.0
@@ -69,35 +68,46 @@ def init_two_way(rng: np.random.Generator, middle: np.ndarray, steps: int, cards
                     "emb_origin": rng.normal(0, 0.1, (cards[0], width)), "emb_destination": rng.normal(0, 0.1, (cards[1], width))}
 
 
-def _read(p: dict, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-    state, caches = np.zeros((len(x), p[f"{way}_w_hh"].shape[1])), []
-    for k in range(x.shape[1]):
-        state, cache = _cell_forward(x[:, k], state, *(p[f"{way}_{g}"] for g in GATES))
-        caches.append(cache)
-    return state, caches
+def _rebuild(p: dict, u: np.ndarray, origin: np.ndarray, destination: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Windows [networks, 2 steps, rows] as each network's decoder rebuilds them, and what the gradient needs."""
+    ways = []
+    for way, points in (("ahead", u), ("back", u[::-1])):
+        layer = G.Gru(p, way, np.zeros((u.shape[1], p[f"{way}_w_hh"].shape[2], u.shape[3]), u.dtype))
+        for given in layer.w_ih @ points + layer.bias:
+            layer.step(given)
+        ways.append((layer, points))
+    v = np.concatenate([*(layer.states[-1] for layer, _ in ways), G.embedded([p["emb_origin"], p["emb_destination"]], [origin, destination])], axis=1)
+    h = np.maximum(p["w1"] @ v + p["b1"][..., None], 0)
+    return p["w2"] @ h + p["b2"][..., None], (ways, v, h)
 
 
 def rebuild(p: dict, x: np.ndarray, origin: np.ndarray, destination: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """The windows [n, steps, 2] as the decoder rebuilds them, and what the gradient needs."""
-    ahead, back = _read(p, x, "ahead"), _read(p, x[:, ::-1], "back")
-    v = np.concatenate([ahead[0], back[0], K.embeddings(p, origin, destination)], axis=1)
-    a = v @ p["w1"].T + p["b1"]
-    h = np.maximum(a, 0)
-    return (h @ p["w2"].T + p["b2"]).reshape(x.shape), (ahead[1], back[1], v, a, h)
+    """The windows [n, steps, 2] as the decoder of one network rebuilds them, and what the gradient needs."""
+    found, kept = _rebuild({k: t[None] for k, t in p.items()}, G.each_step(x[None]), origin[None], destination[None])
+    return found[0].T.reshape(x.shape), kept
+
+
+def two_way_loss_grads(p: dict, x: np.ndarray, origin: np.ndarray, destination: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Squared error of the rebuilt windows (mean over steps and values, weighted over rows) of each network, and its gradient.
+
+    Everything has a leading axis, one entry for each network.
+    """
+    u = G.each_step(x)
+    found, (ways, v, h) = _rebuild(p, u, origin, destination)
+    error = found - x.reshape(*x.shape[:2], -1).mT
+    do = error * (weight[:, None] * (2 / error.shape[1]))
+    da = (p["w2"].mT @ do) * (h > 0)
+    dv = p["w1"].mT @ da
+    states, width = ways[0][0].size, p["emb_origin"].shape[2]
+    grads = {"w2": do @ h.mT, "b2": do.sum(axis=2), "w1": da @ v.mT, "b1": da.sum(axis=2)}
+    for i, (layer, points) in enumerate(ways):
+        layer.back(dv[:, i * states:(i + 1) * states])
+        grads |= layer.grads(points)
+    grads["emb_origin"] = G.embedded_grad(p["emb_origin"], origin, dv[:, 2 * states:2 * states + width])
+    grads["emb_destination"] = G.embedded_grad(p["emb_destination"], destination, dv[:, 2 * states + width:])
+    return ((error * error).mean(axis=1) * weight).sum(axis=1), grads
 
 
 def two_way_loss_grad(p: dict, x: np.ndarray, origin: np.ndarray, destination: np.ndarray) -> tuple[float, dict]:
-    """Mean squared error of the rebuilt windows and its gradient."""
-    found, (ahead, back, v, a, h) = rebuild(p, x, origin, destination)
-    error = found - x
-    do = (2 * error / error.size).reshape(len(x), -1)
-    da = (do @ p["w2"]) * (a > 0)
-    grads = {k: np.zeros_like(t) for k, t in p.items()}
-    grads |= {"w2": do.T @ h, "b2": do.sum(axis=0), "w1": da.T @ v, "b1": da.sum(axis=0)}
-    parts = np.split(da @ p["w1"], np.cumsum([p["ahead_w_hh"].shape[1], p["back_w_hh"].shape[1], p["emb_origin"].shape[1]]), axis=1)
-    for way, state, caches in (("ahead", parts[0], ahead), ("back", parts[1], back)):
-        for cache in reversed(caches):
-            _, state = _cell_backward(state, cache, p[f"{way}_w_ih"], p[f"{way}_w_hh"], grads, f"{way}_")
-    np.add.at(grads["emb_origin"], origin, parts[2])
-    np.add.at(grads["emb_destination"], destination, parts[3])
-    return float((error * error).mean()), grads
+    """Mean squared error of the windows that one network rebuilds, and its gradient."""
+    return G.one_network(two_way_loss_grads, p, x, origin, destination)

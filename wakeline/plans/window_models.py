@@ -109,12 +109,15 @@ def train_direct_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return direct_forecasts(named_trip_rows(spark, data_dir))
 
 
-class TwoWayTask(OT.Task):
+class TwoWayTask(OT.SideBySideTask):
     def arrays(self, pdf: pd.DataFrame) -> tuple:
         return np.array([np.stack(x) for x in pdf["x"]]), pdf["origin_code"].to_numpy(np.int64), pdf["destination_code"].to_numpy(np.int64)
 
-    def loss_grad(self, p: dict, batch: tuple) -> tuple[float, dict]:
-        return W.two_way_loss_grad(p, *batch)
+    def loss_grads(self, p: dict, batch: tuple, weight: np.ndarray) -> tuple[np.ndarray, dict]:
+        return W.two_way_loss_grads(p, *batch, weight)
+
+    def rebuilt(self, p: dict, batch: tuple) -> np.ndarray:
+        return W.rebuild(p, *batch)[0]
 
 
 def flag_windows(trips: DataFrame, scaler: FE.MinMax, seed: int = SEED, rounds: int = TWO_WAY_ROUNDS) -> DataFrame:
