@@ -111,7 +111,8 @@ def train_direct_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class TwoWayTask(OT.SideBySideTask):
     def arrays(self, pdf: pd.DataFrame) -> tuple:
-        return np.array([np.stack(x) for x in pdf["x"]]), pdf["origin_code"].to_numpy(np.int64), pdf["destination_code"].to_numpy(np.int64)
+        x = stack_rows(pdf["x"], 2 * WINDOW).reshape(len(pdf), WINDOW, 2)
+        return x, pdf["origin_code"].to_numpy(np.int64), pdf["destination_code"].to_numpy(np.int64)
 
     def loss_grads(self, p: dict, batch: tuple, weight: np.ndarray) -> tuple[np.ndarray, dict]:
         return W.two_way_loss_grads(p, *batch, weight)
@@ -132,7 +133,8 @@ def flag_windows(trips: DataFrame, scaler: FE.MinMax, seed: int = SEED, rounds:
     keep = ["split", "origin_code", "destination_code"]
     windows = FE.sliding_windows(coded, FE.scaled_path(FE.projected_path(coded), scaler), WINDOW, keep=keep)
     inside = F.forall("x", lambda p: p[0].between(0, 1) & p[1].between(0, 1))
-    windows = cut_lineage(windows.withColumn("inside", inside))
+    # One plain list a window: Python takes several times longer to read lists of lists.
+    windows = cut_lineage(windows.withColumn("inside", inside).withColumn("x", F.flatten("x")))
     train, val = (OT.make_shards(windows.filter(F.col("inside") & (F.col("split") == split)), seed) for split in ("train", "val"))
     schema = "imo long, start_time timestamp, start_step int, split string, inside boolean, error double"
     if train.rows.isEmpty() or val.rows.isEmpty():
