@@ -116,6 +116,19 @@ def test_similar_groups_match_all_pairs(spark, docs, rule):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(x) for i, x in sets.items()}
 
 
+def test_texts_that_are_not_quite_similar_are_hardly_compared(spark, monkeypatch):
+    rows = []
+    for i in range(60):  # any two share about three quarters of their shingles
+        words = [f"w{k}" for k in range(754)]
+        for k in random.Random(i).sample(range(4, 750, 5), 12):
+            words[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    compared, linked = [], jaccard.linked
+    monkeypatch.setattr(jaccard, "linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.count() == 60 and sum(compared) < 60
+
+
 def test_mix_meets_targets(docs):
     sizes, rates = mixing.plan_mix(docs)
     found = {r.source: r for r in rates.collect()}

@@ -7,9 +7,10 @@ in at most ``d`` elements, so of more than ``d`` blocks some must be equal:
 documents that share a block are candidates, and no similar pair is lost.
 
 Steps: documents with equal sets become one class. Classes that share a block
-form a star around one hub. Hubs are compared exactly with their stars. Where a
-star still falls into several components, all its members' sketches are compared
-in tiles, and pairs that the sketches can't rule out are compared exactly.
+form a star around one hub. Most of a star's members share only a common phrase
+with it, so small sketches are compared first, and texts are fetched only for pairs
+that these can't rule out. Hubs are compared with their members. Where a star still
+falls into several components, all its members are compared with each other, in tiles.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from wakeline.session import store
 SALTS = 64
 #: Members of a star compared at a time.
 TILE = 2048
-#: Shingles per 64-bit word in the sketches that are compared there.
-BAND_PER_WORD = 8
+#: Shingles per 64-bit word in the sketches that are compared before the texts.
+BAND_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,10 @@ class Rule:
         """The most elements in which a set of this size differs from a similar larger one."""
         return (100 - self.percent) * smaller // self.percent
 
+    def may_be_similar(self, apart, sizes):
+        """False only for sets that differ in too many elements, given the least number of these and the sum of both sizes."""
+        return apart * (100 + self.percent) <= sizes * (100 - self.percent)
+
     def bands(self, size: int) -> list[int]:
         """Size bands, named by their largest size, in which a set meets its partners.
 
@@ -128,6 +133,20 @@ def block_keys(docs: DataFrame, rule: Rule) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, band long, keys array<long>")
 
 
+def sketches(texts: DataFrame, rule: Rule) -> DataFrame:
+    """Rows (doc_id, band, n, sketch): each document's size, and its parity sketch for every band of ``block_keys``."""
+    schema = pa.schema({"doc_id": pa.int64(), "band": pa.int64(), "n": pa.int64(), "sketch": pa.list_(pa.int64())})
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(doc_id, band, len(elements), parity_sketch(elements, band // BAND_PER_WORD + 2)[0].astype(np.int64))
+                     for doc_id, elements in zip(batch.column(0).to_pylist(), rule.sets(batch.column(1))) if len(elements)
+                     for band in rule.bands(len(elements))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, schema.types)], schema=schema)
+
+    return texts.select("doc_id", "text").mapInArrow(rows, "doc_id long, band long, n long, sketch array<long>")
+
+
 def stars(keys: DataFrame, classes: DataFrame) -> DataFrame:
     """Rows (band, hub, member): classes that share a block with a hub.
 
@@ -140,6 +159,21 @@ def stars(keys: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.withColumn("hub", first).filter("hub <> doc_id").select("band", "hub", F.col("doc_id").alias("member")).distinct()
 
 
+def close_to_hub(star: DataFrame, known: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs (a, b) of a hub and its member that may be similar by their sketches ``known``.
+
+    As in ``linked``, a hub's sketch goes once to each part that its members are dealt into.
+    """
+    part = F.pmod(F.xxhash64("member"), F.lit(SALTS))
+    members = star.withColumn("part", part).join(known.toDF("member", "band", "n", "sketch"), ["band", "member"])
+    hubs = (star.select("band", "hub", part.alias("part")).distinct()
+            .join(known.toDF("hub", "band", "hub_n", "hub_sketch"), ["band", "hub"]))
+    unequal = F.zip_with("sketch", "hub_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(unequal, F.lit(0), lambda total, x: total + x)
+    return (members.join(hubs, ["band", "hub", "part"]).filter(rule.may_be_similar(apart, F.col("n") + F.col("hub_n")))
+            .select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct())
+
+
 def linked(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar.
 
@@ -159,40 +193,34 @@ def linked(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     return right.join(left, ["a", "part"]).filter(similar.asNondeterministic()("left", "right")).select("a", "b")
 
 
-def rivals(split: DataFrame, texts: DataFrame, rule: Rule, every: bool) -> DataFrame:
-    """Pairs (a, b) of one star but different components that may be similar by their sketches.
+def rivals(split: DataFrame, known: DataFrame, rule: Rule, every: bool) -> DataFrame:
+    """Pairs (a, b) of one star but different components that may be similar by their sketches ``known``.
 
     ``split`` has rows (band, hub, member, component, size). Members are dealt
     into tiles, and each pair of tiles is one group. With ``every`` unset, each
     member is paired with the nearest earlier one alone.
     """
 
-    @F.arrow_udf("array<long>")
-    def sketches(column: pa.Array, bands: pa.Array) -> pa.Array:
-        return pa.array([parity_sketch(x, band // BAND_PER_WORD + 1)[0].astype(np.int64) for x, band in zip(rule.sets(column), bands.to_pylist())],
-                        pa.list_(pa.int64()))
-
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("member", ignore_index=True)
         words = np.stack(group["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
-        ids, parts, tile = (group[c].to_numpy() for c in ("member", "component", "tile"))
-        most = rule.most_differences(int(group["band"].iat[0]))
+        ids, parts, tile, n = (group[c].to_numpy() for c in ("member", "component", "tile", "n"))
         mixed = tile.min() != tile.max()
         found = []
         for i in range(1, len(ids)):
             open_ = np.flatnonzero((parts[:i] != parts[i]) & ((tile[:i] != tile[i]) | (not mixed)))
             apart = np.bitwise_count(words[open_] ^ words[i]).sum(axis=1, dtype=np.int64)
-            near = open_[apart <= most]
+            possible = rule.may_be_similar(apart, n[open_] + n[i])
+            near, apart = open_[possible], apart[possible]
             if len(near) and not every:
-                near = open_[[apart.argmin()]]
+                near = near[[apart.argmin()]]
             found.append(np.stack([ids[near], np.full(len(near), ids[i])], axis=1))
         return pd.DataFrame(np.concatenate([np.empty((0, 2), np.int64), *found]), columns=["a", "b"])
 
     tiles = F.ceil(F.col("size") / TILE).cast("int")
     tile = F.pmod(F.hash("member"), tiles)
-    dealt = (split.join(texts.toDF("member", "text"), "member").withColumn("tile", tile)
-             .select("band", "hub", "member", "component", "tile", sketches.asNondeterministic()("text", "band").alias("sketch"),
-                     F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+    dealt = (split.join(known.toDF("member", "band", "n", "sketch"), ["band", "member"]).withColumn("tile", tile)
+             .select("band", "hub", "member", "component", "tile", "n", "sketch", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
              .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other")))
     return dealt.groupBy("band", "hub", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
@@ -215,14 +243,14 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule(), doc_id: str = "doc_id",
     members = store(star.select("member").union(star.select("hub")).distinct(), "members")
     texts = store(rows_in(own, "doc_id", members), "texts")
 
-    tested = star.select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct()
-    edges = store(linked(tested, texts, rule), "links")
+    known = store(sketches(texts, rule), "sketches")
+    edges = store(linked(store(close_to_hub(star, known, rule), "tested"), texts, rule), "links")
     groups = components(edges)
     for every in (False, True):
         split = split_stars(star, groups)
         if split.isEmpty():
             break
-        more = store(linked(store(rivals(split, texts, rule, every), "rivals"), texts, rule), "links")
+        more = store(linked(store(rivals(split, known, rule, every), "rivals"), texts, rule), "links")
         if not more.isEmpty():
             edges = edges.union(more)
             groups = components(edges)
