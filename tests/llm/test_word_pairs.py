@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -29,6 +30,20 @@ def test_counts_equal_plain_python(spark):
     assert sorted(counts) == sorted(expected.values())
 
 
+def test_steps_store_one_vocabulary(spark):
+    hashes = np.arange(500_000, dtype=np.uint64) << np.uint64(40)
+    vocabulary = word_pairs.Vocabulary(hashes, np.arange(2, 500_002, dtype=np.uint32))
+    texts = spark.createDataFrame([(t,) for t in TEXTS], "text string")
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(spark.sparkContext._temp_dir).iterdir() if f.is_file())
+
+    before = stored()
+    for _ in range(2):
+        word_pairs.count_pairs(texts, vocabulary, 2)
+    assert stored() - before < 1.5 * (vocabulary.hashes.nbytes + vocabulary.numbers.nbytes)
+
+
 def test_members_are_exact_and_have_ids(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (2, "b")], "id long, text string")
     found = tables.texts_in(rows, "id", spark.createDataFrame([(2,), (9,)], "id long"))

@@ -184,7 +184,7 @@ def fit_classifier(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_i
     costs, vocabulary = fit(known), word_pairs.fit_vocabulary(known)
     pairs = word_pairs.count_pairs(known, vocabulary, shards)
     prices = word_pairs.fit_prices(pairs, vocabulary)
-    found = word_pairs.score(own, partial(symbol_costs, costs), prices, pairs, shards).dropDuplicates(["key"])
+    found = word_pairs.score(own, partial(symbol_costs, costs), vocabulary, prices, pairs, shards).dropDuplicates(["key"])
     about = (own.select("key", "doc_id", "lang").dropDuplicates(["key"])
              .join(trusted.withColumn("trusted", F.lit(True)), F.col("doc_id") == F.col("_trusted"), "left"))
     cost = F.when(F.col("trusted"), F.col("held_out_cost")).otherwise(F.col("cost"))

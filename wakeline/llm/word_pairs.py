@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, SparkContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +104,11 @@ class Vocabulary:
     hashes: np.ndarray  # ascending
     numbers: np.ndarray
 
+    @cached_property
+    def shared(self) -> Broadcast:
+        """What tasks of all steps read it from: each machine gets and stores it once."""
+        return SparkContext.getOrCreate().broadcast(Vocabulary(self.hashes, self.numbers))
+
     def read(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers and first bytes of all words and edges, and where each text's begin.
 
@@ -139,7 +145,7 @@ def fit_vocabulary(texts: DataFrame) -> Vocabulary:
            .orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow())
     hashes = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order.astype(np.uint64) + np.uint64(EDGE + 1))
+    return Vocabulary(hashes[order], order.astype(np.uint32) + np.uint32(EDGE + 1))
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +159,7 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 def count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     """One message per shard with the counts of all its pairs."""
+    words = vocabulary.shared
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send() -> pa.RecordBatch:
@@ -162,7 +169,7 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFr
         found = []
         for batch in batches:
             for _, _, data, bounds in byte_slices(batch.column(0)):
-                found.append(pairs_of(vocabulary.read(data, bounds)[0]))
+                found.append(pairs_of(words.value.read(data, bounds)[0]))
                 if sum(map(len, found)) >= BLOCK_WORDS:
                     yield send()
                     found = []
@@ -193,9 +200,8 @@ def discounts(n: list[int]) -> np.ndarray:
 
 @dataclass
 class Prices:
-    """What every task knows: words, their probabilities, and the most frequent pairs."""
+    """What every task knows beside the vocabulary: its words' probabilities, and the most frequent pairs."""
 
-    vocabulary: Vocabulary
     discount: np.ndarray
     word: np.ndarray  # probability of each word after a context that it was never seen in
     total: np.ndarray  # words seen after each word
@@ -247,8 +253,9 @@ def fit_prices(pairs: DataFrame, vocabulary: Vocabulary) -> Prices:
             often = counts >= least
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["pair", "c"])
 
+    size = len(vocabulary.hashes) + EDGE + 1
+
     def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(vocabulary.hashes) + EDGE + 1
         for found, counts in each_shard(batches):
             before, word = (found >> np.uint64(WORD_BITS)).astype(np.int64), (found & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
             columns = [np.bincount(before, counts, size), np.bincount(before, held[np.minimum(counts, 3)], size), np.bincount(word, minlength=size)]
@@ -258,7 +265,6 @@ def fit_prices(pairs: DataFrame, vocabulary: Vocabulary) -> Prices:
 
     sums = (pairs.mapInArrow(by_word, "word long, total float, held float, contexts float").groupBy("word")
             .agg(*[F.sum(c).alias(c) for c in ("total", "held", "contexts")]).toArrow())
-    size = len(vocabulary.hashes) + EDGE + 1
     total, left, contexts = np.zeros(size), np.zeros(size), np.zeros(size)
     for array, name in ((total, "total"), (left, "held"), (contexts, "contexts")):
         array[sums["word"].to_numpy()] = sums[name].to_numpy()
@@ -269,18 +275,20 @@ def fit_prices(pairs: DataFrame, vocabulary: Vocabulary) -> Prices:
     often = pairs.mapInArrow(common, "pair long, c long").toArrow()
     keys = often["pair"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Prices(vocabulary, held, word / word.sum(), total, np.where(total > 0, left / np.maximum(total, 1), 1.0),
+    return Prices(held, word / word.sum(), total, np.where(total > 0, left / np.maximum(total, 1), 1.0),
                   keys[order], often["c"].to_numpy()[order])
 
 
-def score(docs: DataFrame, spell: Callable, prices: Prices, pairs: DataFrame, shards: int) -> DataFrame:
+def score(docs: DataFrame, spell: Callable, vocabulary: Vocabulary, prices: Prices, pairs: DataFrame, shards: int) -> DataFrame:
     """Rows (key, cost, held_out_cost, symbols), one for each row (key, text).
 
     ``spell`` gives the cost of every byte of a batch and where each text's
     symbols begin. The held-out cost is that under counts without the text's own pairs.
     """
+    words, shared = vocabulary.shared, docs.sparkSession.sparkContext.broadcast(prices)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prices = shared.value
         start = TaskContext.get().partitionId() << 40
         keys, costs, symbols, found = [], [], [], []
 
@@ -301,7 +309,7 @@ def score(docs: DataFrame, spell: Callable, prices: Prices, pairs: DataFrame, sh
             ids = batch.column(0).to_numpy()
             for first, last, data, bounds in byte_slices(batch.column(1)):
                 by_byte, at_symbol = spell(data, bounds)
-                numbers, begins, at = prices.vocabulary.read(data, bounds)
+                numbers, begins, at = words.value.read(data, bounds)
                 by_word = sums_by_text(np.where(IS_BLANK[data], 0, by_byte), np.append(begins, len(data)))
                 before = np.roll(numbers, 1)
                 price = -np.log(prices.rest[before] * prices.word[numbers]) - np.where(numbers == UNKNOWN, 0, by_word)
@@ -323,6 +331,7 @@ def score(docs: DataFrame, spell: Callable, prices: Prices, pairs: DataFrame, sh
             arrays = [pa.nulls(len(columns[0]), t) if c is None else pa.array(c, t) for c, t in zip(columns, types.values())]
             return pa.RecordBatch.from_arrays(arrays, names=list(types))
 
+        prices = shared.value
         for _, rows in groupby(each_row(batches), lambda row: row["shard"]):
             known, counts = np.empty(0, np.uint64), np.empty(0, np.uint64)
             for row in rows:
